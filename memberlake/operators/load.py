@@ -2,7 +2,7 @@
 
 The warehouse is insert-only: a member already loaded is never extracted again.
 Each load reads its target afresh, computes the rows to add with an anti-join on
-the member code, cuts the lineage of those rows with ``checkpoint()`` (so they no
+the member code, cuts the lineage of those rows by writing them once below the checkpoint folder (so they no
 longer depend on the table they are about to change), and then writes them. A
 retried load therefore skips whatever already landed.
 """
@@ -18,7 +18,7 @@ from memberlake.operators.quality import distinct_keys
 from memberlake.operators.ranking import with_row_number, with_running_sum
 from memberlake.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from memberlake.sources.files import read_parquet_or_empty
-from memberlake.tables import checkpoint_root
+from memberlake.tables import freeze
 
 KEY = "member_id"
 
@@ -47,9 +47,8 @@ def extract_new(source_raw: DataFrame, warehouse: DataFrame) -> DataFrame:
 
 
 def _frozen(df: DataFrame) -> DataFrame:
-    # Reliable checkpoint into the shared checkpoint folder of the session.
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # A written table in the shared checkpoint folder of the session.
+    return freeze(df, "load")
 
 
 def incremental_load(spark: SparkSession, source_raw: DataFrame, warehouse_path: str) -> DataFrame:
@@ -147,7 +146,7 @@ def backfill_schedule(archive: DataFrame, serving: DataFrame, n: int = 100) -> D
     Returns every archive column plus ``batch`` (1-based) for the appended rows.
     """
     pending = backfill_candidates(archive.where(F.col(KEY).isNotNull()), serving)
-    ranked = _frozen(with_row_number(pending, list(BACKFILL_ORDER), "_r"))
+    ranked = with_row_number(pending, list(BACKFILL_ORDER), "_r")
     first = ranked.groupBy(KEY).agg(F.min("_r").alias("_f"))
     conflicts = _frozen(
         ranked.select(KEY, "_r").join(first, KEY).where(F.col("_r") > F.col("_f")).select("_r", "_f")

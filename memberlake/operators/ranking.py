@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from memberlake.tables import freeze
+
 
 def count_by(df: DataFrame, keys: Sequence[str] | str, total: str = "total") -> DataFrame:
     """Row count per non-null key value (nulls are left out, like pandas' groupby count)."""
@@ -27,14 +29,14 @@ def count_by(df: DataFrame, keys: Sequence[str] | str, total: str = "total") ->
 def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add a 1-based row number by ``order`` without funnelling rows into one task.
 
-    The sorted, tagged rows are checkpointed so both passes see the same order.
+    The sorted, tagged rows are written once (``freeze``) so both passes see the same order.
     """
     sorted_rows = df.orderBy(*order).select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    tagged = sorted_rows.checkpoint(eager=True)
+    tagged = freeze(sorted_rows, "ranked")
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
@@ -91,8 +93,8 @@ def with_running_sum(df: DataFrame, order: Sequence[Column], value: str, name: s
     tagged = (
         df.orderBy(*order)
         .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
-        .checkpoint(eager=True)
     )
+    tagged = freeze(tagged, "running")
     totals = tagged.groupBy("_part").agg(F.sum(value).alias("_t"))
     offsets = totals.select(
         "_part",

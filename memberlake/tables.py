@@ -48,3 +48,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder below the checkpoint root for tables written by one job."""
     return f"{checkpoint_root(spark)}/memberlake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def freeze(df: DataFrame, label: str = "frozen") -> DataFrame:
+    """Write ``df`` as a Parquet table below the checkpoint root and read it back.
+
+    This cuts the lineage: the result no longer depends on the tables it came from
+    (which a load may be about to change) and is computed exactly once. A lost
+    executor re-reads the written files instead of recomputing the plan.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
