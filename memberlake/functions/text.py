@@ -8,6 +8,7 @@ from collections.abc import Mapping
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from memberlake.schema import BUNDLE_SEPARATOR, FULL_PLAN, PLACEHOLDER
 
@@ -51,7 +52,7 @@ def distinct_bundle_parts(modality: Column | str, **kwargs) -> Column:
     return F.array_distinct(bundle_parts(modality, **kwargs))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def unicode_nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC composition of each value (Spark has no built-in normaliser)."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)

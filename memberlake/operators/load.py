@@ -22,13 +22,18 @@ from memberlake.tables import freeze
 
 KEY = "member_id"
 
-# Backfill order: oldest visit first (undated rows first), then member code, then row number.
-BACKFILL_ORDER = (
-    F.col("last_visit_date").asc_nulls_first(),
-    F.col("member_id").asc_nulls_first(),
-    F.col("index").asc(),
-)
-RESEED_ORDER = (F.col("member_id").asc_nulls_first(), F.col("index").asc())
+def backfill_order() -> list:
+    """Backfill order: oldest visit first (undated rows first), then member code, then row number."""
+    return [
+        F.col("last_visit_date").asc_nulls_first(),
+        F.col("member_id").asc_nulls_first(),
+        F.col("index").asc(),
+    ]
+
+
+def reseed_order() -> list:
+    """Reseed order: member code (null codes first), then row number."""
+    return [F.col("member_id").asc_nulls_first(), F.col("index").asc()]
 
 
 def new_rows(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
@@ -100,14 +105,14 @@ def backfill_next_batch(spark: SparkSession, archive: DataFrame, serving_path: s
     (the nine clean columns).
     """
     serving = read_serving(spark, serving_path)
-    batch = _frozen(backfill_candidates(archive, serving).orderBy(*BACKFILL_ORDER).limit(n).select(*CLEAN_COLUMNS))
+    batch = _frozen(backfill_candidates(archive, serving).orderBy(*backfill_order()).limit(n).select(*CLEAN_COLUMNS))
     batch.write.mode("append").parquet(serving_path)
     return batch
 
 
 def reseed_snapshot(spark: SparkSession, archive: DataFrame, serving_path: str, n: int = 100) -> DataFrame:
     """Replace the serving table, rows and schema, with the first ``n`` archive rows by member code."""
-    first = _frozen(archive.orderBy(*RESEED_ORDER).limit(n).select(*CLEAN_COLUMNS))
+    first = _frozen(archive.orderBy(*reseed_order()).limit(n).select(*CLEAN_COLUMNS))
     first.write.mode("overwrite").parquet(serving_path)
     return first
 
@@ -146,7 +151,7 @@ def backfill_schedule(archive: DataFrame, serving: DataFrame, n: int = 100) -> D
     Returns every archive column plus ``batch`` (1-based) for the appended rows.
     """
     pending = backfill_candidates(archive.where(F.col(KEY).isNotNull()), serving)
-    ranked = with_row_number(pending, list(BACKFILL_ORDER), "_r")
+    ranked = with_row_number(pending, backfill_order(), "_r")
     first = ranked.groupBy(KEY).agg(F.min("_r").alias("_f"))
     conflicts = _frozen(
         ranked.select(KEY, "_r").join(first, KEY).where(F.col("_r") > F.col("_f")).select("_r", "_f")
