@@ -11,7 +11,7 @@ from memberlake.schema import RAW_SCHEMA
 
 
 def _is_missing_path(err: AnalysisException) -> bool:
-    cls = getattr(err, "getErrorClass", lambda: None)() or ""
+    cls = err.getCondition() or ""
     return cls == "PATH_NOT_FOUND" or "Path does not exist" in str(err)
 
 
