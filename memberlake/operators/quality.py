@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from memberlake.functions.dates import parse_day_first_date, status_date_text
@@ -98,10 +99,10 @@ def name_variants(df: DataFrame, column: str = "consultant") -> DataFrame:
     """Stored values sharing a normal form with another stored value, with row counts."""
     values = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
     normalised = values.select(normal_form(column).alias("normal_form"), F.col(column).alias("variant"), "rows")
-    shared = (
-        normalised.groupBy("normal_form").agg(F.count(F.lit(1)).alias("_values")).where(F.col("_values") >= 2)
-    )
-    return normalised.join(shared.select("normal_form"), "normal_form", "left_semi")
+    # Distinct values are few per normal form, so one window pass replaces a self-join
+    # and runs the Python normaliser once.
+    per_form = F.count(F.lit(1)).over(Window.partitionBy("normal_form"))
+    return normalised.withColumn("_values", per_form).where(F.col("_values") >= 2).drop("_values")
 
 
 def _rows_per_key(df: DataFrame, key: str, name: str) -> DataFrame:
