@@ -151,7 +151,7 @@ def backfill_schedule(archive: DataFrame, serving: DataFrame, n: int = 100) -> D
     Returns every archive column plus ``batch`` (1-based) for the appended rows.
     """
     pending = backfill_candidates(archive.where(F.col(KEY).isNotNull()), serving)
-    ranked = with_row_number(pending, backfill_order(), "_r")
+    ranked = with_row_number(pending, backfill_order(), "_r", "bigint")
     first = ranked.groupBy(KEY).agg(F.min("_r").alias("_f"))
     conflicts = _frozen(
         ranked.select(KEY, "_r").join(first, KEY).where(F.col("_r") > F.col("_f")).select("_r", "_f")

@@ -26,9 +26,14 @@ def count_by(df: DataFrame, keys: Sequence[str] | str, total: str = "total") ->
     return present.groupBy(*keys).agg(F.count(F.lit(1)).alias(total))
 
 
-def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+def with_row_number(
+    df: DataFrame, order: Sequence[Column], name: str = "position", as_type: str = "int"
+) -> DataFrame:
     """Add a 1-based row number by ``order`` without funnelling rows into one task.
 
+    ``as_type`` is the number's type: ``int`` for rankings of groups, ``bigint`` where
+    the numbered rows are member rows, which can outgrow ``int``.
+
     The sorted, tagged rows are written once (``freeze``) so both passes see the same order.
     """
     sorted_rows = df.orderBy(*order).select(
@@ -48,7 +53,7 @@ def with_row_number(df: DataFrame, order: Sequence[Column], name: str = "positio
     local = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     return (
         tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + local + 1).cast("int"))
+        .withColumn(name, (F.col("_offset") + local + 1).cast(as_type))
         .drop("_part", "_mid", "_offset")
     )
 
