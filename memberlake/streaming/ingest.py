@@ -13,11 +13,12 @@ as if one at a time, so the result does not depend on how the source groups file
 into batches. That sequential rule is evaluated set-wise: a member becomes known in
 the first file (in that order) where it has a row with valid dates.
 
-Exactly-once output: each micro-batch writes its appended rows, quarantined rows and
-per-file counts into partitions named by the batch id, replacing whatever an earlier
-attempt of the same batch wrote. The known members of batch ``n`` are the base
-warehouse plus the appended partitions of batches below ``n``, so a retried batch
-sees the same input and writes the same rows. The stream checkpoint records which
+Exactly-once output: each micro-batch writes its rows, each tagged with its outcome,
+in one job into a partition named by the batch id (sub-partitioned by outcome),
+replacing whatever an earlier attempt of the same batch wrote. The appended rows,
+the quarantine and the per-file counts are read from that one table. The known
+members of batch ``n`` are the base warehouse plus the appended rows of batches
+below ``n``, so a retried batch sees the same input and writes the same rows. The stream checkpoint records which
 files each batch owns, so a restart neither repeats nor skips a file.
 """
 
@@ -32,7 +33,7 @@ from memberlake.operators.cleanse import cleanse_columns
 from memberlake.functions.text import bundle_parts
 from memberlake.operators.quality import distinct_keys
 from memberlake.operators.ranking import count_by
-from memberlake.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from memberlake.schema import CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from memberlake.sources.files import read_parquet_or_empty
 
 KEY = "member_id"
@@ -49,23 +50,16 @@ DROP_GLOB = "inbox/*/*.csv"
 # which keeps a quoted empty field as empty text.
 CSV_NULL_MARKER = "\u0001"
 
-APPENDED_SCHEMA = T.StructType(
-    CLEAN_SCHEMA.fields
-    + [T.StructField("drop_file", T.StringType()), T.StructField(BATCH, T.LongType())]
-)
-QUARANTINE_SCHEMA = T.StructType(
+OUTCOME = "outcome"
+
+# One row per drop row: the raw record, its file and arrival, the batch and the outcome.
+CLASSIFIED_SCHEMA = T.StructType(
     RAW_SCHEMA.fields
-    + [T.StructField("drop_file", T.StringType()), T.StructField(BATCH, T.LongType())]
-)
-FILE_COUNTS_SCHEMA = T.StructType(
-    [
+    + [
         T.StructField("drop_file", T.StringType()),
         T.StructField("arrived_at", T.TimestampType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("appended_rows", T.LongType()),
-        T.StructField("quarantined_rows", T.LongType()),
-        T.StructField("known_rows", T.LongType()),
         T.StructField(BATCH, T.LongType()),
+        T.StructField(OUTCOME, T.StringType()),
     ]
 )
 
@@ -128,7 +122,7 @@ def classify_increment(drops: DataFrame, known_keys: DataFrame) -> DataFrame:
         .when(order == F.col("_first"), new_outcome)
         .otherwise(F.lit(KNOWN))
     )
-    return with_first.withColumn("outcome", outcome).drop("_valid", "_known", "_first")
+    return with_first.withColumn(OUTCOME, outcome).drop("_valid", "_known", "_first")
 
 
 def file_counts(classified: DataFrame) -> DataFrame:
@@ -148,24 +142,21 @@ def file_counts(classified: DataFrame) -> DataFrame:
 class DropIngest:
     """The per-micro-batch function of the drop stream, writing below ``target``.
 
-    ``target`` gets four tables partitioned by ``load_batch``: ``classified`` (every
-    drop row with its ``outcome``), ``appended`` (clean columns plus ``drop_file``),
-    ``quarantine`` (raw columns plus ``drop_file``) and ``file_counts``. ``warehouse_path`` is the warehouse as it stood before the stream;
-    the stream never rewrites it.
+    ``target/classified`` holds every drop row with its ``outcome``, partitioned by
+    ``load_batch`` and ``outcome``; a batch is written by a single job.
+    ``warehouse_path`` is the warehouse as it stood before the stream; the stream
+    never rewrites it.
     """
 
     def __init__(self, warehouse_path: str, target: str):
         self.warehouse_path = warehouse_path
         self.target = target.rstrip("/")
 
-    def path(self, table: str) -> str:
-        return f"{self.target}/{table}"
-
     def known_keys(self, spark: SparkSession, batch_id: int) -> DataFrame:
         base = read_parquet_or_empty(spark, self.warehouse_path, CLEAN_SCHEMA).select(KEY)
         earlier = (
-            read_parquet_or_empty(spark, self.path("appended"), APPENDED_SCHEMA)
-            .where(F.col(BATCH) < batch_id)
+            classified_rows(spark, self.target)
+            .where((F.col(OUTCOME) == APPENDED) & (F.col(BATCH) < batch_id))
             .select(KEY)
         )
         return distinct_keys(base.unionByName(earlier), KEY)
@@ -173,24 +164,12 @@ class DropIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         classified = classify_increment(batch, self.known_keys(spark, batch_id))
-        part = f"{BATCH}={batch_id}"
-        # The classification is written once and re-read, so the three outputs share it.
-        staged = f"{self.path('classified')}/{part}"
-        classified.write.mode("overwrite").parquet(staged)
-        rows = spark.read.schema(classified.schema).parquet(staged)
         (
-            rows.where(F.col("outcome") == APPENDED)
-            .select(*cleanse_columns(), "drop_file")
+            classified.select(*RAW_COLUMNS, "drop_file", "arrived_at", OUTCOME)
             .write.mode("overwrite")
-            .parquet(f"{self.path('appended')}/{part}")
+            .partitionBy(OUTCOME)
+            .parquet(f"{self.target}/classified/{BATCH}={batch_id}")
         )
-        (
-            rows.where(F.col("outcome") == QUARANTINED)
-            .select(*RAW_COLUMNS, "drop_file")
-            .write.mode("overwrite")
-            .parquet(f"{self.path('quarantine')}/{part}")
-        )
-        file_counts(rows).write.mode("overwrite").parquet(f"{self.path('file_counts')}/{part}")
 
 
 def ingest_drops(
@@ -218,22 +197,26 @@ def ingest_drops(
         raise query.exception()
 
 
+def classified_rows(spark: SparkSession, target: str) -> DataFrame:
+    """Every drop row the stream has processed, with ``load_batch`` and ``outcome``."""
+    return read_parquet_or_empty(spark, f"{target.rstrip('/')}/classified", CLASSIFIED_SCHEMA)
+
+
 def appended_rows(spark: SparkSession, target: str) -> DataFrame:
-    """Everything the stream appended: the clean columns plus ``drop_file``."""
-    rows = read_parquet_or_empty(spark, f"{target.rstrip('/')}/appended", APPENDED_SCHEMA)
-    return rows.select(*CLEAN_COLUMNS, "drop_file")
+    """Everything the stream appended, cleansed: the clean columns plus ``drop_file``."""
+    rows = classified_rows(spark, target).where(F.col(OUTCOME) == APPENDED)
+    return rows.select(*cleanse_columns(), "drop_file")
 
 
 def quarantined_rows(spark: SparkSession, target: str) -> DataFrame:
     """Everything the stream set aside: the raw columns plus ``drop_file``."""
-    rows = read_parquet_or_empty(spark, f"{target.rstrip('/')}/quarantine", QUARANTINE_SCHEMA)
+    rows = classified_rows(spark, target).where(F.col(OUTCOME) == QUARANTINED)
     return rows.select(*RAW_COLUMNS, "drop_file")
 
 
 def drop_file_counts(spark: SparkSession, target: str) -> DataFrame:
     """Per drop file: its arrival and the split of its rows under the stream ingest."""
-    rows = read_parquet_or_empty(spark, f"{target.rstrip('/')}/file_counts", FILE_COUNTS_SCHEMA)
-    return rows.drop(BATCH)
+    return file_counts(classified_rows(spark, target))
 
 
 def modality_totals(rows: DataFrame) -> DataFrame:
