@@ -199,6 +199,23 @@ def modality_counts_by_month(members: DataFrame) -> DataFrame:
     )
 
 
+def visit_hour_profile(members: DataFrame) -> DataFrame:
+    """Rows per hour of day (0-23) of the last visit; rows without a time form one null-hour row."""
+    return (
+        members.select(F.hour("last_visit_time").alias("visit_hour"))
+        .groupBy("visit_hour")
+        .agg(F.count(F.lit(1)).alias("members"))
+    )
+
+
+def referral_counts_by_month(members: DataFrame, recodes=REFERRAL_RECODES) -> DataFrame:
+    """Rows per visit month and referral channel, the placeholder relabelled; nulls left out."""
+    rows = members.where(F.col("last_visit_date").isNotNull()).select(
+        visit_month().alias("visit_month"), recode("referral", recodes).alias("referral")
+    )
+    return count_by(rows, ["visit_month", "referral"])
+
+
 def instructor_modality_load(members: DataFrame) -> DataFrame:
     """Rows per instructor and activity; an activity listed twice in a row counts once."""
     bundles = count_by(members, ["instructor", "modality"], "n")
@@ -277,4 +294,6 @@ __all__ = [
     "modality_cooccurrence",
     "modality_age_profile",
     "with_row_number",
+    "visit_hour_profile",
+    "referral_counts_by_month",
 ]

@@ -92,6 +92,18 @@ FROM member_archive WHERE consultant IS NOT NULL AND last_visit_date IS NOT NULL
 """
 
 
+def referral_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Members per referral channel and month of last visit, to follow how channels perform over time."""
+    return reports.referral_counts_by_month(_archive(spark, tables))
+
+
+REFERRAL_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', last_visit_date) AS DATE) AS visit_month,
+       CASE WHEN referral = '-' THEN 'NÃO INFORMADO' ELSE referral END AS referral, count(*) AS total
+FROM member_archive WHERE last_visit_date IS NOT NULL AND referral IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def approx_distinct_members_by_consultant(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct members per consultant (within 5%)."""
     return approx.approx_distinct_by(_archive(spark, tables), "consultant")

@@ -217,3 +217,13 @@ FROM (SELECT unnest(list_distinct({parts('modality')})) AS modality,
       FROM serving_members WHERE modality IS NOT NULL)
 GROUP BY modality
 """
+
+
+def visit_hour_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Served members per hour of day of their last visit, to plan front-desk and instructor shifts."""
+    return reports.visit_hour_profile(_serving(spark, tables))
+
+
+VISIT_HOUR_PROFILE_SQL = """
+SELECT CAST(hour(last_visit_time) AS INT) AS visit_hour, count(*) AS members FROM serving_members GROUP BY 1
+"""

@@ -28,6 +28,8 @@ CASES = {
     "age_distribution": (serving.age_distribution, serving.AGE_DISTRIBUTION_SQL),
     "lapsed_members": (serving.lapsed_members, serving.LAPSED_MEMBERS_SQL),
     "modality_age_profile": (serving.modality_age_profile, serving.MODALITY_AGE_PROFILE_SQL),
+    "visit_hour_profile": (serving.visit_hour_profile, serving.VISIT_HOUR_PROFILE_SQL),
+    "referral_by_month": (archive.referral_by_month, archive.REFERRAL_BY_MONTH_SQL),
     "consultant_ranking_by_month": (archive.consultant_ranking_by_month, archive.CONSULTANT_RANKING_BY_MONTH_SQL),
     "top_consultant_by_month": (archive.top_consultant_by_month, archive.TOP_CONSULTANT_BY_MONTH_SQL),
     "modality_ranking_by_month": (archive.modality_ranking_by_month, archive.MODALITY_RANKING_BY_MONTH_SQL),
