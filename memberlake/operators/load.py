@@ -40,10 +40,13 @@ def new_rows(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
     """Rows of ``source`` whose key equals no non-null key of ``target``.
 
     Null keys match nothing and always pass; repeated new keys pass as often as they
-    occur. The target is reduced to its distinct keys first; adaptive execution
-    broadcasts them only when their measured size allows, otherwise it sort-merges.
+    occur. Null-key rows bypass the join, so however many there are they are never
+    shuffled into the one partition that a null key hashes to. The target is reduced
+    to its distinct keys first; adaptive execution broadcasts them only when their
+    measured size allows, otherwise it sort-merges.
     """
-    return source.join(distinct_keys(target, key), key, "left_anti")
+    keyed = source.where(F.col(key).isNotNull()).join(distinct_keys(target, key), key, "left_anti")
+    return keyed.unionByName(source.where(F.col(key).isNull()))
 
 
 def extract_new(source_raw: DataFrame, warehouse: DataFrame) -> DataFrame:
