@@ -24,6 +24,7 @@ files each batch owns, so a restart neither repeats nor skips a file.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -152,24 +153,37 @@ class DropIngest:
         self.warehouse_path = warehouse_path
         self.target = target.rstrip("/")
 
-    def known_keys(self, spark: SparkSession, batch_id: int) -> DataFrame:
+    def known_keys(self, spark: SparkSession, batch_id: int, batch_keys: DataFrame) -> DataFrame:
+        """Codes of the batch already known: in the warehouse or appended by an earlier batch.
+
+        Both tables only grow, so they are semi-joined with the batch's distinct codes
+        before deduplication; a large warehouse is then filtered, not shuffled, when
+        the batch's codes are small enough to broadcast.
+        """
         base = read_parquet_or_empty(spark, self.warehouse_path, CLEAN_SCHEMA).select(KEY)
         earlier = (
             classified_rows(spark, self.target)
             .where((F.col(OUTCOME) == APPENDED) & (F.col(BATCH) < batch_id))
             .select(KEY)
         )
-        return distinct_keys(base.unionByName(earlier), KEY)
+        seen = base.unionByName(earlier).join(batch_keys, KEY, "left_semi")
+        return distinct_keys(seen, KEY)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        classified = classify_increment(batch, self.known_keys(spark, batch_id))
-        (
-            classified.select(*RAW_COLUMNS, "drop_file", "arrived_at", OUTCOME)
-            .write.mode("overwrite")
-            .partitionBy(OUTCOME)
-            .parquet(f"{self.target}/classified/{BATCH}={batch_id}")
-        )
+        # The batch is read by several branches of the plan; keep one parsed copy.
+        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            known = self.known_keys(spark, batch_id, distinct_keys(rows, KEY))
+            (
+                classify_increment(rows, known)
+                .select(*RAW_COLUMNS, "drop_file", "arrived_at", OUTCOME)
+                .write.mode("overwrite")
+                .partitionBy(OUTCOME)
+                .parquet(f"{self.target}/classified/{BATCH}={batch_id}")
+            )
+        finally:
+            rows.unpersist()
 
 
 def ingest_drops(
