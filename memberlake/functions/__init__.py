@@ -3,7 +3,9 @@
 from memberlake.functions.dates import (
     age_years,
     bad_date_fields,
+    coerced_date,
     has_bad_date_text,
+    lenient_date,
     parse_day_first_date,
     parse_hour_minute,
     status_date_text,
@@ -20,7 +22,9 @@ from memberlake.functions.text import (
 __all__ = [
     "age_years",
     "bad_date_fields",
+    "coerced_date",
     "has_bad_date_text",
+    "lenient_date",
     "parse_day_first_date",
     "parse_hour_minute",
     "status_date_text",

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from memberlake.schema import MEAN_YEAR_DAYS
 
@@ -44,6 +45,34 @@ def parse_hour_minute(c: Column | str) -> Column:
     )
 
 
+# Text accepted when a date column arrives as text of unstated format: day first
+# (``d/M/yyyy``) or ISO (``yyyy-M-d``), each optionally followed by a time of day.
+LENIENT_DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}([ T][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}([.][0-9]+)?)?)?$"
+LENIENT_ISO = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}([.][0-9]+)?)?)?$"
+
+
+def lenient_date(c: Column | str) -> Column:
+    """Date of text in day-first or ISO form, with or without a time; null otherwise.
+
+    Day first is tried first, so ``05/03/1985`` is 5 March. Outer spaces are ignored,
+    and impossible calendar dates give null.
+    """
+    text = F.trim(_col(c))
+    day = F.get(F.split(text, "[ T]", 2), 0)
+    return F.when(text.rlike(LENIENT_DAY_FIRST), F.try_to_date(day, "d/M/yyyy")).when(
+        text.rlike(LENIENT_ISO), F.try_to_date(day, "yyyy-M-d")
+    )
+
+
+def coerced_date(df: DataFrame, name: str) -> Column:
+    """Column ``name`` of ``df`` as a DATE: typed dates and timestamps are cut to the day,
+    text goes through ``lenient_date``."""
+    kind = df.schema[name].dataType
+    if isinstance(kind, T.StringType):
+        return lenient_date(name)
+    return F.to_date(F.col(name))
+
+
 def status_date_text(status: Column | str) -> Column:
     """The part of a status before its first space (the whole text if it has none)."""
     return F.get(F.split(_col(status), " ", 2), 0)

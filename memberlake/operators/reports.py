@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from memberlake.functions.dates import age_years, as_date
+from memberlake.functions.dates import age_years, as_date, coerced_date
 from memberlake.functions.text import bundle_parts, distinct_bundle_parts, recode
 from memberlake.operators.ranking import (
     best_per_group,
@@ -38,7 +38,8 @@ def _in_period(d: Column, start: DateLike, end: DateLike) -> Column:
 
 def with_age(members: DataFrame, as_of: DateLike, name: str = "age") -> DataFrame:
     """Members plus whole-year age as of ``as_of`` (the dashboard's reporting view)."""
-    return members.withColumn(name, age_years("birth_date", as_of if as_of else F.current_date()))
+    birth = coerced_date(members, "birth_date")
+    return members.withColumn(name, age_years(birth, as_of if as_of else F.current_date()))
 
 
 def visit_month(c: str = "last_visit_date") -> Column:

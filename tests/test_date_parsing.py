@@ -79,3 +79,34 @@ def test_age_uses_the_mean_year(spark):
     got = [r[0] for r in df.select(age_years("b", dt.date(2021, 7, 1))).collect()]
     assert got == [12, 21, None, -9]
     assert got[0] == (dt.date(2021, 7, 1) - dt.date(2008, 7, 1)).days // 365.2425
+
+
+def test_lenient_dates_accept_day_first_and_iso_text(spark):
+    from memberlake.functions.dates import lenient_date
+
+    cases = {
+        "5/3/1985": dt.date(1985, 3, 5),
+        "05/03/1985 10:00": dt.date(1985, 3, 5),
+        " 05/03/1985": dt.date(1985, 3, 5),
+        "1985-03-05": dt.date(1985, 3, 5),
+        "1985-3-5T10:00:59": dt.date(1985, 3, 5),
+        "1985-03-05 10:00:00.25": dt.date(1985, 3, 5),
+        "31/02/1985": None,
+        "1985-02-31": None,
+        "05/03/85": None,
+        "": None,
+        "-": None,
+        None: None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = [r[0] for r in df.select(lenient_date("t")).collect()]
+    assert got == list(cases.values())
+
+
+def test_reporting_age_reads_text_or_typed_birth_dates(spark):
+    from memberlake.operators.reports import with_age
+
+    as_text = spark.createDataFrame([("1/7/2008",), ("2008-07-01 08:00",)], "birth_date string")
+    typed = spark.createDataFrame([(dt.date(2008, 7, 1),)], "birth_date date")
+    assert [r["age"] for r in with_age(as_text, dt.date(2021, 7, 1)).collect()] == [12, 12]
+    assert [r["age"] for r in with_age(typed, dt.date(2021, 7, 1)).collect()] == [12]
