@@ -82,3 +82,22 @@ def write_partitioned_by_month(
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned Parquet table with its declared schema (partition column included)."""
     return spark.read.schema(schema).parquet(path)
+
+
+def read_months(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    start,
+    end,
+    date_column: str = "last_visit_date",
+    partition: str = "visit_month",
+) -> DataFrame:
+    """Rows of a month-partitioned table whose ``date_column`` lies in ``[start, end]``.
+
+    The bound on the partition column lets Spark skip every month folder outside the
+    period before opening a file; the bound on the date itself trims the edge months.
+    """
+    start_d, end_d = F.lit(start).cast("date"), F.lit(end).cast("date")
+    months = F.col(partition).between(F.trunc(start_d, "month"), F.trunc(end_d, "month"))
+    return read_partitioned(spark, path, schema).where(months & F.col(date_column).between(start_d, end_d))
