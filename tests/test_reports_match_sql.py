@@ -1,4 +1,4 @@
-"""Every report with a reference statement returns exactly what DuckDB returns for it.
+"""Every report with a DuckDB statement returns exactly what DuckDB returns for it.
 
 Each case runs over the whole sf0.01 tables and over the small ``odd`` copy, which
 holds nulls, repeated rows and repeated keys.
