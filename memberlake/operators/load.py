@@ -120,19 +120,66 @@ def reseed_snapshot(spark: SparkSession, archive: DataFrame, serving_path: str,
     return first
 
 
+def _backfills_on_pool(pool: DataFrame, served: DataFrame, steps: int, n: int) -> list[DataFrame]:
+    """Run ``steps`` backfills of ``n`` rows against ``pool`` only; returns each step's rows.
+
+    Each step's rows are written once, so the next step's plan reads a small table
+    instead of nesting every earlier step.
+    """
+    batches = []
+    for _ in range(steps):
+        batch = _frozen(backfill_candidates(pool, served).orderBy(*backfill_order()).limit(n))
+        batches.append(batch)
+        served = served.unionByName(batch.select(KEY))
+    return batches
+
+
+def _step_sizes(batches: list[DataFrame]) -> list[int]:
+    """Row count of each step, in one job (at most one small row per step reaches the driver)."""
+    tagged = [b.select(F.lit(i).alias("step")) for i, b in enumerate(batches)]
+    union = tagged[0]
+    for t in tagged[1:]:
+        union = union.unionByName(t)
+    counts = {r["step"]: r["rows"] for r in union.groupBy("step").agg(F.count(F.lit(1)).alias("rows")).collect()}
+    return [counts.get(i, 0) for i in range(len(batches))]
+
+
 def replay_arrivals(
-    spark: SparkSession, archive: DataFrame, serving_path: str, steps: int = 12, n: int = 100
+    spark: SparkSession,
+    archive: DataFrame,
+    serving_path: str,
+    steps: int = 12,
+    n: int = 100,
+    pool_rows: int | None = None,
 ) -> DataFrame:
     """Reseed the serving table, then run ``steps`` backfills of ``n`` rows, as the dashboard does.
 
     Returns the final serving table with ``step``: 0 for reseeded rows, then the
-    backfill that appended each row. The step count is a fixed parameter, so the
-    loop issues a bounded number of small jobs.
+    backfill that appended each row.
+
+    The archive is scanned once, not once per step: the oldest ``pool_rows``
+    candidates left after the reseed (default ``2 * steps * n``) are taken with a
+    distributed top-n, and the steps run on that pool. Rows outside the pool come
+    after every pool row, so a step that finds ``n`` eligible rows in the pool picks
+    exactly what it would pick from the whole archive. If a step finds fewer and
+    the pool does not hold every candidate, the pool is enlarged and the steps
+    rerun before anything is appended. Each step's rows are then appended in turn.
     """
-    parts = [reseed_snapshot(spark, archive, serving_path, n).withColumn("step", F.lit(0).cast("bigint"))]
-    for step in range(1, steps + 1):
-        batch = backfill_next_batch(spark, archive, serving_path, n)
-        parts.append(batch.withColumn("step", F.lit(step).cast("bigint")))
+    first = reseed_snapshot(spark, archive, serving_path, n)
+    candidates = backfill_candidates(archive, first.select(KEY))
+    size = pool_rows or 2 * steps * n
+    while True:
+        pool = _frozen(candidates.orderBy(*backfill_order()).limit(size))
+        whole = pool.count() < size
+        batches = _backfills_on_pool(pool, first.select(KEY), steps, n)
+        if whole or all(c == n for c in _step_sizes(batches)):
+            break
+        size *= 4
+    parts = [first.withColumn("step", F.lit(0).cast("bigint"))]
+    for step, batch in enumerate(batches, start=1):
+        rows = batch.select(*CLEAN_COLUMNS)
+        rows.write.mode("append").parquet(serving_path)
+        parts.append(rows.withColumn("step", F.lit(step).cast("bigint")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -134,8 +134,8 @@ def test_backfill_until_complete_matches_stepwise_replay(spark, tiny_dir, odd_di
     assert spark.read.parquet(path).count() == serving_rows.count() + len(expected)
 
 
-@pytest.mark.parametrize("which", ["sf0.001", "odd"])
-def test_replay_arrivals_matches_stepwise_replay(spark, tiny_dir, odd_dir, which):
+@pytest.mark.parametrize("which,pool", [("sf0.001", None), ("odd", None), ("odd", 300)])
+def test_replay_arrivals_matches_stepwise_replay(spark, tiny_dir, odd_dir, which, pool):
     tables = tiny_dir if which == "sf0.001" else odd_dir
     archive = read_table(spark, tables, "member_archive")
     rows = archive.collect()
@@ -153,7 +153,7 @@ def test_replay_arrivals_matches_stepwise_replay(spark, tiny_dir, odd_dir, which
         (tuple(str(by_index[i][c]) for c in CLEAN_COLUMNS) + (s,) for i, s in expected)
     )
     path = scratch_path(spark, "serving")
-    got = load.replay_arrivals(spark, archive, path, 12, 100)
+    got = load.replay_arrivals(spark, archive, path, 12, 100, pool)
     assert got.columns == CLEAN_COLUMNS + ["step"]
     got_rows = sorted(tuple(str(r[c]) for c in CLEAN_COLUMNS) + (r["step"],) for r in got.collect())
     assert got_rows == expected_rows
