@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from memberlake.schema import BUNDLE_SEPARATOR, FULL_PLAN, PLACEHOLDER
 
@@ -52,15 +49,22 @@ def distinct_bundle_parts(modality: Column | str, **kwargs) -> Column:
     return F.array_distinct(bundle_parts(modality, **kwargs))
 
 
-@F.pandas_udf(T.StringType())
-def unicode_nfc(s: pd.Series) -> pd.Series:
-    """Unicode NFC composition of each value (Spark has no built-in normaliser)."""
-    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+# Spark has no built-in Unicode normaliser, but it ships the ICU library for its
+# collations; its composing normaliser (NFC) is called in the JVM through
+# ``java_method``, so no row leaves the JVM.
+ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
+
+
+def unicode_nfc(c: Column | str) -> Column:
+    """Unicode NFC composition of each value; null stays null."""
+    c = _col(c)
+    return F.when(c.isNotNull(), F.java_method(F.lit(ICU_NORMALIZER), F.lit("compose"), c, F.lit(False)))
 
 
 def normal_form(c: Column | str) -> Column:
     """Trimmed, NFC-composed and fully upper-cased text, for grouping spelling variants.
 
-    Apply it after aggregating to distinct values, so the Python step sees few rows.
+    Apply it after aggregating to distinct values: the normaliser is called by
+    reflection, outside whole-stage code generation.
     """
     return F.upper(unicode_nfc(F.trim(_col(c))))

@@ -119,3 +119,25 @@ def test_modality_token_inventory_brute_force(spark, tables):
     assert sorted(tuple(r) for r in got.collect()) == expected
     assert sum(r[3] for r in expected) == sum(len(v.split("+")) for (v,) in values)
 
+
+
+def test_normal_form_matches_python_nfc_and_full_upper_case(spark):
+    from memberlake.functions.text import normal_form, unicode_nfc
+
+    # Composed and decomposed spellings (combining cedilla, tilde and ring; Hangul jamo),
+    # a sharp s that upper-cases to two letters, and a ligature that NFC keeps.
+    values = [
+        "NATA\u00c7\u00c3O",
+        "natac\u0327a\u0303o",
+        "  muscula\u00e7\u00e3o ",
+        "stra\u00dfe",
+        "\ufb01t",
+        "\u1100\u1161",
+        "A\u030a",
+        "",
+        None,
+    ]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = df.select(unicode_nfc("v").alias("nfc"), normal_form("v").alias("nf")).collect()
+    assert [r["nfc"] for r in got] == [None if v is None else unicodedata.normalize("NFC", v) for v in values]
+    assert [r["nf"] for r in got] == [None if v is None else _normal(v) for v in values]
