@@ -212,10 +212,11 @@ def backfill_schedule(archive: DataFrame, serving: DataFrame, n: int = 100) -> D
         return F.floor((pos - 1 - skips_before) / n) + 1
 
     skipped = spark.createDataFrame([], "_r bigint")
-    if conflicts.limit(1).count():
+    n_conflicts = conflicts.count()
+    if n_conflicts:
         positions = conflicts.select(F.col("_r").alias("pos")).union(conflicts.select(F.col("_f").alias("pos")))
         positions = positions.distinct()
-        for _ in range(conflicts.count() + 1):
+        for _ in range(n_conflicts + 1):
             marks = positions.select("pos", F.lit(0).alias("flag")).unionByName(
                 skipped.select(F.col("_r").alias("pos"), F.lit(1).alias("flag"))
             )
@@ -230,10 +231,11 @@ def backfill_schedule(archive: DataFrame, serving: DataFrame, n: int = 100) -> D
                 .select("_r")
             )
             decided = _frozen(decided)
-            same = (
-                decided.exceptAll(skipped).limit(1).count() == 0
-                and skipped.exceptAll(decided).limit(1).count() == 0
-            )
+            # Both sets hold distinct positions; they agree when no position is on one side only.
+            one_side = decided.withColumn("_a", F.lit(1)).join(
+                skipped.withColumn("_b", F.lit(1)), "_r", "full_outer"
+            ).where(F.col("_a").isNull() | F.col("_b").isNull())
+            same = one_side.limit(1).count() == 0
             skipped = decided
             if same:
                 break
