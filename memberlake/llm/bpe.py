@@ -30,7 +30,7 @@ _SPACE_AFTER_SPACE = regex.compile(r"\s ")
 KEPT = 700_000
 
 
-def _byte_of_character() -> dict[str, int]:
+def byte_of_character() -> dict[str, int]:
     """Vocabulary files write printable Latin-1 bytes as themselves, and the others, in order,
     as the characters from U+0100."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -42,7 +42,7 @@ class Automaton:
     """The automaton of one vocabulary; ``labels`` holds each token's bytes."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], added: dict[str, int]):
-        byte = _byte_of_character()
+        byte = byte_of_character()
         spelled = {token: bytes(byte[c] for c in token) for token in vocabulary}
         self.labels = [b""] * (max([*vocabulary.values(), *added.values()]) + 1)
         for token, number in vocabulary.items():

@@ -12,17 +12,21 @@ powers of two, so that nothing has to be padded.
 
 from __future__ import annotations
 
+import json
+import re
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from memberlake.llm.bpe import byte_of_character
 from memberlake.tables import freeze
 
 # Tokens of a block, apart from the document that takes it over this number.
@@ -30,40 +34,72 @@ BLOCK_TOKENS = 2_000_000
 # Shorter pieces are cut only at the end of a document or a sequence.
 SHORTEST_PIECE = 256
 # Encoded words that a worker keeps.
-KEPT = 700_000
+KEPT = 500_000
+
+MARKS = ",."
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[,.]?")
 
 _TOKENISED = "block long, doc_id {id}, source {source}, ids binary, doc_tokens long"
 _PACKED = "doc_id {id}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 class WordIds:
-    """Token ids of whole texts from a tokenizer that drops white space.
+    """Token ids of whole texts from a byte-level tokenizer that drops white space and case.
 
     For such a tokenizer the ids of a text are those of its space-separated parts, one after
-    the other, so that each distinct part is encoded once.
+    the other, so that each distinct part is encoded once. New parts made of Latin letters, by
+    far the most, are merged in one go by a faster library from the same vocabulary.
     """
 
+    END = "\0"  # stands for the end of a word
+
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        with open(path, encoding="utf-8") as source:
+            model = json.load(source)["model"]
+        self._build(model["vocab"], model["merges"], model["end_of_word_suffix"])
+
+    def _build(self, vocabulary: dict[str, int], merges: list[list[str]], suffix: str) -> None:
+        """Ranks for merging: first a word's last byte and its end, then the merges in order."""
+        byte, end = byte_of_character(), self.END.encode()
+        spell = lambda token: bytes(byte[c] for c in token.removesuffix(suffix)) + end * token.endswith(suffix)
+        singles = [c for c in byte if byte[c]]
+        order = [c + suffix for c in singles] + [a + b for a, b in merges] + singles
+        ranks: dict[bytes, int] = {}
+        for token in order:
+            ranks.setdefault(spell(token), len(ranks))
+        ids = {spell(token): number for token, number in vocabulary.items() if "\u0100" not in token}
+        self.ids = np.array([ids[token] for token in ranks] + [0], "<u4")
+        self.ends = np.array([token[-1:] == end for token in ranks] + [True])
+        self.merger = tiktoken.Encoding("words", pat_str="[^\0]*\0", mergeable_ranks=ranks | {end: len(ranks)}, special_tokens={})
 
     def _learn(self, parts: set[str]) -> None:
-        """Encode new parts; a mark after a letter is a token of its own, so it is cut off."""
-        ended = [p for p in parts if p[-1:] in (",", ".") and p[-2:-1].isascii() and p[-2:-1].isalpha()]
-        plain = [*((parts - set(ended)) | {p[:-1] for p in ended} - self.known.keys()), ",", "."]
-        for part, found in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False), strict=True):
+        """Encode new parts; a comma or stop after a Latin word is a word of its own."""
+        latin = list(filter(LATIN.fullmatch, parts))
+        if latin:
+            text = (self.END.join(latin) + self.END).lower()
+            for mark in MARKS:
+                text = text.replace(mark + self.END, self.END + mark + self.END)
+            found = np.array(self.merger.encode_ordinary(text))
+            words = np.array([2 if part[-1] in MARKS else 1 for part in latin])
+            bounds = (4 * np.flatnonzero(self.ends[found])[np.cumsum(words) - 1] + 4).tolist()
+            ids, start = self.ids[found].tobytes(), 0
+            for part, end in zip(latin, bounds, strict=True):
+                self.known[part] = ids[start:end]
+                start = end
+        others = list(parts.difference(latin))
+        for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             self.known[part] = np.array(found.ids, "<u4").tobytes()
-        for part in ended:
-            self.known[part] = self.known[part[:-1]] + self.known[part[-1]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [text.split(" ") for text in texts]
+        split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > KEPT:
             self.known.clear()
-        if new := {part for parts in split for part in parts if part not in self.known}:
+        if new := set().union(*split).difference(self.known):
             self._learn(new)
         return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
