@@ -5,7 +5,8 @@ again when it is wrapped differently or stands inside a paragraph. Winnowing pic
 window of consecutive lines with at least ``window`` words, the line of the smallest hash. The
 lines from a pick on that make up ``window`` words are its fingerprint. Equal fingerprints are
 brought together, every one is compared with the first, and the match is extended to both
-sides line by line. Any run of twice ``window`` words that occurs earlier is found, and so is
+sides line by line. A block of texts first does so by itself and passes on one row for each
+fingerprint to compare, so that a very common line does not pile up in one place. Any run of twice ``window`` words that occurs earlier is found, and so is
 a single line of ``window`` words.
 """
 
@@ -25,7 +26,8 @@ from memberlake.llm import words
 _STOPS = np.zeros(256, bool)
 _STOPS[[33, 46, 63]] = True  # ! . ?
 
-_PRINTS = "print long, doc_key long, doc_id {id}, first int, last int, before array<int>, after array<int>"
+_NAMES = ["print", "doc_key", "doc_id", "first", "last", "before", "after", "found"]
+_PRINTS = "print long, doc_key long, doc_id {id}, first int, last int, before array<int>, after array<int>, found boolean"
 
 
 def line_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -37,15 +39,18 @@ def line_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray):
-    """Of all lines with words: the text they are in, their number there, hash and words."""
+    """Of all lines with words: text, number there, hash, words, and where they start.
+
+    Lines without words belong to the line before them.
+    """
     starts = line_starts(data, offsets)
     begin, end, _ = words.spans(words.WHITE[data], offsets)
     line, heads = np.unique(np.searchsorted(starts, begin, "right") - 1, return_index=True)
     counts = np.diff(np.concatenate([heads, [len(begin)]]))
     ends = end[heads + counts - 1] if len(heads) else end
     text = np.searchsorted(offsets, starts[line], "right") - 1
-    number = line - np.searchsorted(starts, offsets)[text]
-    return text, number, words.hashes(data, begin[heads], ends), counts
+    number = np.arange(len(line)) - np.searchsorted(text, text)
+    return text, number, words.hashes(data, begin[heads], ends), counts, starts[line]
 
 
 def _pick(texts: np.ndarray, hashes: np.ndarray, counts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,12 +79,25 @@ def _ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, back: bool
     return pa.ListArray.from_arrays(pa.array(total, pa.int32()), pa.array(values[place]))
 
 
+def _reach(values: np.ndarray, ours: np.ndarray, first: np.ndarray, room: np.ndarray, step: int) -> np.ndarray:
+    """How many values beyond ``ours`` equal those beyond ``first``, up to ``room``."""
+    reach, going = np.zeros(len(ours), np.int64), np.flatnonzero(room > 0)
+    while len(going):
+        beyond = (reach[going] + 1) * step
+        going = going[values[ours[going] + beyond] == values[first[going] + beyond]]
+        reach[going] += 1
+        going = going[reach[going] < room[going]]
+    return reach
+
+
 def _prints(window: int):
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = 0
+            rank = np.argsort(pc.sort_indices(batch.column(1)).to_numpy())
+            doc_key = batch.column(0).to_numpy()
             for data, offsets in words.blocks(batch.column(2)):
-                text, number, hashes, counts = _lines(data, offsets)
+                text, number, hashes, counts, _ = _lines(data, offsets)
                 picks, last = _pick(text, hashes, counts, window)
                 # What the matches may be extended over: lines with as many words on either side.
                 total, own = np.concatenate([[0], np.cumsum(counts)]), text[picks]
@@ -88,15 +106,27 @@ def _prints(window: int):
                 chain = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.mix(hashes) * words.powers(len(hashes)), dtype=np.uint64)])
                 key = words.mix((chain[last + 1] - chain[picks]) * words.powers(len(hashes) + 1, down=True)[picks])
                 short = (hashes & np.uint64(0x7FFFFFFF)).astype(np.int32)
-                source = pa.array(own + row)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(key.view(np.int64)), batch.column(0).take(source), batch.column(1).take(source),
-                        pa.array(number[picks].astype(np.int32)), pa.array(number[last].astype(np.int32)),
-                        _ranges(short, low, picks, True), _ranges(short, last + 1, high, False),
-                    ],
-                    ["print", "doc_key", "doc_id", "first", "last", "before", "after"],
-                )
+
+                # Compare with the first equal fingerprint of the block.
+                own += row
+                order = np.lexsort((number[picks], doc_key[own], rank[own], key))
+                heads = np.flatnonzero(np.concatenate([[True], key[order][1:] != key[order][:-1]])) if len(order) else order
+                head = np.empty_like(order)
+                head[order] = np.repeat(order[heads], np.diff(np.append(heads, len(order))))
+                found = (doc_key[own] != doc_key[own[head]]) | (number[picks] != number[picks[head]])
+                back = np.where(found, np.minimum(picks - low, (picks - low)[head]), 0)
+                ahead = np.where(found, np.minimum(high - last - 1, (high - last - 1)[head]), 0)
+                begin = number[picks] - _reach(short, picks, picks[head], back, -1)
+                end = number[last] + _reach(short, last, last[head], ahead, 1)
+                low, high = np.where(found, picks, low), np.where(found, last + 1, high)
+
+                source = pa.array(own)
+                columns = [
+                    pa.array(key.view(np.int64)), batch.column(0).take(source), batch.column(1).take(source),
+                    pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32)),
+                    _ranges(short, low, picks, True), _ranges(short, last + 1, high, False), pa.array(found),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, _NAMES)
                 row += len(offsets) - 1
 
     return prints
@@ -119,15 +149,16 @@ def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", w
         F.xxhash64(doc_id, text).alias("doc_key"), F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text")
     )
     prints = rows.mapInArrow(_prints(window), _PRINTS.format(id=rows.schema["doc_id"].dataType.simpleString()))
-    order = Window.partitionBy("print").orderBy("doc_id", "doc_key", "first").rowsBetween(Window.unboundedPreceding, 0)
+    # Runs that are found already need no comparison and are spread evenly.
+    alone = F.when(F.col("found"), F.xxhash64("doc_key", "first", "print")).otherwise(F.col("print"))
+    order = Window.partitionBy("found", alone).orderBy("doc_id", "doc_key", "first").rowsBetween(Window.unboundedPreceding, 0)
     first = F.first(F.struct("doc_key", "first", "before", "after")).over(order)
     matched = prints.withColumn("origin", first).filter(
-        (F.col("doc_key") != F.col("origin.doc_key")) | (F.col("first") != F.col("origin.first"))
+        F.col("found") | (F.col("doc_key") != F.col("origin.doc_key")) | (F.col("first") != F.col("origin.first"))
     )
+    more = lambda side: F.when(F.col("found"), 0).otherwise(_shared(side, f"origin.{side}"))
     return matched.select(
-        "doc_key", "doc_id",
-        (F.col("first") - _shared("before", "origin.before")).alias("first"),
-        (F.col("last") + _shared("after", "origin.after")).alias("last"),
+        "doc_key", "doc_id", (F.col("first") - more("before")).alias("first"), (F.col("last") + more("after")).alias("last")
     )
 
 
@@ -139,12 +170,11 @@ def _without(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
         if not first:
             kept.append(text)
             continue
-        data = np.frombuffer((text or "").encode(), np.uint8)
-        starts = np.append(line_starts(data, np.array([0, len(data)])), len(data))
-        gone = np.zeros(len(starts) + 1, int)
-        np.add.at(gone, first, 1)
-        np.add.at(gone, np.minimum(np.array(last) + 1, len(starts)), -1)
-        stays = np.repeat(np.cumsum(gone)[: len(starts) - 1] == 0, np.diff(starts))
+        data = np.frombuffer(text.encode(), np.uint8)
+        starts = np.append(_lines(data, np.array([0, len(data)]))[-1], len(data))
+        stays = np.ones(len(data), bool)
+        for a, b in zip(first, last, strict=True):
+            stays[starts[a] : starts[b + 1]] = False
         kept.append(data[stays].tobytes().decode())
     return pa.array(kept, pa.string())
 
