@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 
 from memberlake.schema import MEAN_YEAR_DAYS
 
-DAY_FIRST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-HOUR_MINUTE_PATTERN = r"^[0-9]{1,2}:[0-9]{1,2}$"
+DAY_FIRST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
+HOUR_MINUTE_PATTERN = r"^[0-9]{1,2}:[0-9]{1,2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,7 +26,7 @@ def _col(c: Column | str) -> Column:
 def parse_day_first_date(c: Column | str) -> Column:
     """``d/M/yyyy`` text to DATE; null for null, empty or invalid text.
 
-    The shape check rejects extra characters and two-digit years, and
+    The shape check rejects extra characters, two-digit years and the year 0, and
     ``try_to_date`` rejects impossible calendar dates such as 31/02.
     """
     c = _col(c)

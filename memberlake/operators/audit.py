@@ -5,8 +5,7 @@ contain ``excludes`` (if set), and its age is above ``min_age`` and below ``max_
 (each only if set). Matching is case-sensitive on exact code points over the whole
 bundle text; a null modality or a null age breaks nothing.
 
-Rules are a small parameter table. ``rules_from_table`` reads it once (refusing
-oversized tables) and every rule becomes one column expression, so a whole audit is
+Rules are a small parameter table. ``rules_from_table`` reads it once and every rule becomes one column expression, so a whole audit is
 a single scan of the members: no join, no shuffle.
 """
 
@@ -21,8 +20,6 @@ from pyspark.sql import functions as F
 
 from memberlake.functions.dates import age_years
 
-MAX_RULES = 1000
-
 
 @dataclass(frozen=True)
 class AgeRule:
@@ -52,14 +49,12 @@ WEIGHTS_UNDERAGE = AgeRule("weights_underage", "MUSCULAÇÃO", max_age=16)
 DEFAULT_RULES = (CHILD_SWIM_OVERAGE, SWIM_UNDERAGE, WEIGHTS_UNDERAGE)
 
 
-def rules_from_table(rules: DataFrame, limit: int = MAX_RULES) -> list[AgeRule]:
+def rules_from_table(rules: DataFrame) -> list[AgeRule]:
     """Read a rule table ``(rule, contains, excludes, min_age, max_age)`` into ``AgeRule``s.
 
-    The table is configuration, not data; more than ``limit`` rows is refused.
+    The table is configuration, not data: it does not grow with the members.
     """
-    rows = rules.select("rule", "contains", "excludes", "min_age", "max_age").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"rule table has more than {limit} rows")
+    rows = rules.select("rule", "contains", "excludes", "min_age", "max_age").collect()
     return [
         AgeRule(
             r["rule"],

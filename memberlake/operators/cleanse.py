@@ -51,11 +51,6 @@ def cleanse_members(raw: DataFrame, **recodes) -> DataFrame:
     return out.select(*CLEAN_COLUMNS)
 
 
-def flag_bad_rows(raw: DataFrame, flag: str = "bad_date_text") -> DataFrame:
-    """Raw rows plus a boolean column telling whether any date or time text is invalid."""
-    return raw.withColumn(flag, has_bad_date_text())
-
-
 def date_violations(raw: DataFrame) -> DataFrame:
     """One row per raw row and failing date field: ``member_id, field, raw_text``."""
     return raw.select(

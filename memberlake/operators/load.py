@@ -9,6 +9,9 @@ retried load therefore skips whatever already landed.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from memberlake.operators.cleanse import BadDateText, cleanse_members
 from memberlake.operators.quality import distinct_keys
 from memberlake.operators.ranking import with_row_number, with_running_sum
 from memberlake.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from memberlake.sources import storage
 from memberlake.sources.files import read_parquet_or_empty
 from memberlake.tables import freeze
 
@@ -54,6 +58,12 @@ def extract_new(source_raw: DataFrame, warehouse: DataFrame) -> DataFrame:
     return new_rows(source_raw.select(*RAW_COLUMNS), warehouse.select(KEY))
 
 
+def read_warehouse(spark: SparkSession, path: str) -> DataFrame:
+    """The warehouse, empty if there is none yet; a replacement that broke off is undone first."""
+    storage.restore_table(spark, path)
+    return read_parquet_or_empty(spark, path, CLEAN_SCHEMA)
+
+
 def _frozen(df: DataFrame) -> DataFrame:
     # A written table in the shared checkpoint folder of the session.
     return freeze(df, "load")
@@ -66,11 +76,15 @@ def incremental_load(spark: SparkSession, source_raw: DataFrame, warehouse_path:
     non-empty, invalid birth, status-date or status-time text. A missing warehouse is
     created. Returns the appended rows.
     """
-    warehouse = read_parquet_or_empty(spark, warehouse_path, CLEAN_SCHEMA)
+    warehouse = read_warehouse(spark, warehouse_path)
     extracted = _frozen(extract_new(source_raw, warehouse))
-    bad = extracted.where(has_bad_date_text()).select(KEY, "birth_date", "last_status").limit(5).collect()
-    if bad:
-        raise BadDateText(f"invalid date text in extracted rows, e.g. {[tuple(r) for r in bad]}")
+    none = F.lit(None).cast("string")
+    bad = extracted.agg(
+        F.count_if(has_bad_date_text(status=none)).alias("birth_date"),
+        F.count_if(has_bad_date_text(birth=none)).alias("last_status"),
+    ).first()
+    if any(bad):
+        raise BadDateText(f"rows with invalid date text among those extracted: {bad.asDict()}")
     cleansed = cleanse_members(extracted)
     cleansed.write.mode("append").parquet(warehouse_path)
     return cleansed
@@ -84,7 +98,7 @@ def incremental_load_with_quarantine(
     Every extracted row lands in exactly one of the two. Quarantined members stay
     unknown to the warehouse, so later runs extract them again until fixed.
     """
-    warehouse = read_parquet_or_empty(spark, warehouse_path, CLEAN_SCHEMA)
+    warehouse = read_warehouse(spark, warehouse_path)
     flagged = _frozen(extract_new(source_raw, warehouse).withColumn("_bad", has_bad_date_text()))
     flagged.where(F.col("_bad")).select(*RAW_COLUMNS).write.mode("append").parquet(quarantine_path)
     good = cleanse_members(flagged.where(~F.col("_bad")))
@@ -194,55 +208,48 @@ def backfill_schedule(archive: DataFrame, serving: DataFrame, n: int = 100) -> D
     (non-null codes not yet served) in backfill order. A member is served in the
     batch of its first pending row; its later rows are appended only when they fall
     in that same batch, and are skipped otherwise, and a skipped row takes no slot.
-    Skips shift later batch boundaries, so the skip set is found by fixpoint
-    iteration over the repeated members' rows only: each pass fixes at least the
-    earliest undecided row, and it normally settles in two or three passes.
+
+    First rows are always appended. A later row with ``n`` first rows or more since its
+    member's own is therefore always skipped. Only the closer ones depend on where a batch
+    ends; they are few, since two rows of a member rarely lie that close among all ranks, and
+    one walk in order settles them. The number of passes does not depend on the data.
 
     Returns every archive column plus ``batch`` (1-based) for the appended rows.
     """
     pending = backfill_candidates(archive.where(F.col(KEY).isNotNull()), serving)
     ranked = with_row_number(pending, backfill_order(), "_r", "bigint")
     first = ranked.groupBy(KEY).agg(F.min("_r").alias("_f"))
-    conflicts = _frozen(
-        ranked.select(KEY, "_r").join(first, KEY).where(F.col("_r") > F.col("_f")).select("_r", "_f")
+    tagged = ranked.join(first, KEY).withColumn("_one", (F.col("_r") == F.col("_f")).cast("int"))
+    counted = _frozen(with_running_sum(tagged, [F.col("_r").asc()], "_one", "_g"))
+    own = counted.where(F.col("_one") == 1).select(F.col(KEY).alias("_key"), F.col("_g").alias("_gf"))
+    later = counted.where(F.col("_one") == 0).select(KEY, "_r", "_f", "_g").join(own, F.col(KEY) == F.col("_key"))
+    close = later.where(F.col("_g") - F.col("_gf") + 1 < n).select("_r", "_f", "_g", "_gf")
+    taken = close.repartition(1).sortWithinPartitions("_r").mapInArrow(_same_batch(n), "_taken long")
+    kept = counted.join(_frozen(taken), F.col("_r") == F.col("_taken"), "left").where(
+        (F.col("_one") == 1) | F.col("_taken").isNotNull()
     )
-    spark = archive.sparkSession
-
-    def batch_of(pos, skips_before):
-        return F.floor((pos - 1 - skips_before) / n) + 1
-
-    skipped = spark.createDataFrame([], "_r bigint")
-    n_conflicts = conflicts.count()
-    if n_conflicts:
-        positions = conflicts.select(F.col("_r").alias("pos")).union(conflicts.select(F.col("_f").alias("pos")))
-        positions = positions.distinct()
-        for _ in range(n_conflicts + 1):
-            marks = positions.select("pos", F.lit(0).alias("flag")).unionByName(
-                skipped.select(F.col("_r").alias("pos"), F.lit(1).alias("flag"))
-            )
-            below = with_running_sum(marks, [F.col("pos").asc(), F.col("flag").asc()], "flag", "_s").where(
-                F.col("flag") == 0
-            )
-            s_at = below.select("pos", "_s")
-            decided = (
-                conflicts.join(s_at.withColumnsRenamed({"pos": "_r", "_s": "_sr"}), "_r")
-                .join(s_at.withColumnsRenamed({"pos": "_f", "_s": "_sf"}), "_f")
-                .where(batch_of(F.col("_f"), F.col("_sf")) < batch_of(F.col("_r"), F.col("_sr")))
-                .select("_r")
-            )
-            decided = _frozen(decided)
-            # Both sets hold distinct positions; they agree when no position is on one side only.
-            one_side = decided.withColumn("_a", F.lit(1)).join(
-                skipped.withColumn("_b", F.lit(1)), "_r", "full_outer"
-            ).where(F.col("_a").isNull() | F.col("_b").isNull())
-            same = one_side.limit(1).count() == 0
-            skipped = decided
-            if same:
-                break
-    flagged = ranked.join(skipped.withColumn("_k", F.lit(1)), "_r", "left").fillna(0, subset=["_k"])
-    summed = with_running_sum(flagged, [F.col("_r").asc()], "_k", "_s")
-    taken = summed.where(F.col("_k") == 0)
-    return taken.withColumn("batch", batch_of(F.col("_r"), F.col("_s")).cast("bigint")).drop("_r", "_k", "_s")
+    placed = with_running_sum(kept.withColumn("_slot", F.lit(1)), [F.col("_r").asc()], "_slot", "_s")
+    batch = (F.floor((F.col("_s") - 1) / n) + 1).cast("bigint")
+    return placed.withColumn("batch", batch).drop("_r", "_f", "_one", "_g", "_taken", "_slot", "_s")
+
+
+def _same_batch(n: int):
+    """Ranks of the later rows that fall in the batch of their member's first row.
+
+    Rows come in order of rank, with the number of first rows up to the row and up to its
+    member's first one; what else is appended are the later rows found so far.
+    """
+
+    def settle(batches):
+        taken: list[int] = []
+        for batch in batches:
+            start = len(taken)
+            for rank, first, before, before_first in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (before_first - 1 + bisect_left(taken, first)) // n == (before + len(taken)) // n:
+                    taken.append(rank)
+            yield pa.RecordBatch.from_arrays([pa.array(taken[start:], pa.int64())], ["_taken"])
+
+    return settle
 
 
 def backfill_until_complete(spark: SparkSession, archive: DataFrame, serving_path: str, n: int = 100) -> DataFrame:
@@ -292,9 +299,9 @@ def latest_per_member(source_raw: DataFrame, warehouse: DataFrame) -> DataFrame:
 
 def upsert_latest(spark: SparkSession, source_raw: DataFrame, warehouse_path: str) -> DataFrame:
     """Merge cleansed source rows into the warehouse (``latest_per_member``), replacing its content."""
-    warehouse = read_parquet_or_empty(spark, warehouse_path, CLEAN_SCHEMA)
+    warehouse = read_warehouse(spark, warehouse_path)
     merged = _frozen(latest_per_member(source_raw, warehouse))
-    merged.write.mode("overwrite").parquet(warehouse_path)
+    storage.replace_table(spark, merged, warehouse_path)
     return merged
 
 

@@ -69,7 +69,7 @@ def column_value_profile(df: DataFrame, columns: Sequence[str] = RAW_TEXT_COLUMN
     per_value = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("value")
     padded = v.startswith(" ") | v.endswith(" ")
-    return per_value.groupBy("column_name").agg(
+    totals = per_value.groupBy("column_name").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
         F.coalesce(F.sum(F.when(v == F.lit(""), F.col("n"))), F.lit(0)).cast("bigint").alias("empty"),
@@ -80,6 +80,10 @@ def column_value_profile(df: DataFrame, columns: Sequence[str] = RAW_TEXT_COLUMN
         F.count(v).alias("distinct_values"),
         F.max(F.char_length(v)).cast("int").alias("max_length"),
     )
+    # A column of an empty table has its row of zeros all the same.
+    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    counts = [c for c in totals.columns if c not in ("column_name", "max_length")]
+    return names.join(totals, "column_name", "left").fillna(0, subset=counts)
 
 
 def token_inventory(df: DataFrame, column: str = "modality", separator: str = "+") -> DataFrame:

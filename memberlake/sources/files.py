@@ -56,6 +56,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_SCHEMA)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
+        .option("enforceSchema", False)
         .csv(path)
     )
 
@@ -76,7 +77,7 @@ def write_partitioned_by_month(
     Rows with a null date go to the null partition.
     """
     staged = df.withColumn(partition, F.trunc(F.col(date_column), "month"))
-    staged.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition).parquet(path)
+    staged.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -15,11 +15,12 @@ the first file (in that order) where it has a row with valid dates.
 
 Exactly-once output: each micro-batch writes its rows, each tagged with its outcome,
 in one job into a partition named by the batch id (sub-partitioned by outcome),
-replacing whatever an earlier attempt of the same batch wrote. The appended rows,
-the quarantine and the per-file counts are read from that one table. The known
-members of batch ``n`` are the base warehouse plus the appended rows of batches
-below ``n``, so a retried batch sees the same input and writes the same rows. The stream checkpoint records which
-files each batch owns, so a restart neither repeats nor skips a file.
+replacing whatever an earlier attempt of the same batch wrote. The quarantine and the
+per-file counts are read from that one table. The batch's cleansed new members are then
+written to a folder of their own, and its files are moved into the warehouse one by one. A
+retried batch whose folder is complete only moves what is left, so every row reaches the
+warehouse once, and a batch that is classified again finds the warehouse as it was. The stream
+checkpoint records which files each batch owns, so a restart neither repeats nor skips a file.
 """
 
 from __future__ import annotations
@@ -34,7 +35,9 @@ from memberlake.operators.cleanse import cleanse_columns
 from memberlake.functions.text import bundle_parts
 from memberlake.operators.quality import distinct_keys
 from memberlake.operators.ranking import count_by
-from memberlake.schema import CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from memberlake.operators.load import read_warehouse
+from memberlake.schema import RAW_COLUMNS, RAW_SCHEMA
+from memberlake.sources import storage
 from memberlake.sources.files import read_parquet_or_empty
 
 KEY = "member_id"
@@ -65,10 +68,16 @@ CLASSIFIED_SCHEMA = T.StructType(
 )
 
 
-def drop_stream(spark: SparkSession, drop_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def drop_stream(
+    spark: SparkSession,
+    drop_root: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
+) -> DataFrame:
     """Streaming DataFrame of drop rows: the eight raw columns, ``drop_file`` and ``arrived_at``.
 
-    Files are admitted oldest modification time first. Quoted values may span lines;
+    Files are admitted oldest modification time first, whatever their age. A micro-batch is
+    bounded by a number of files or by their bytes, not by both. Quoted values may span lines;
     an unquoted empty field is null and a quoted empty field is empty text.
     """
     reader = (
@@ -82,9 +91,13 @@ def drop_stream(spark: SparkSession, drop_root: str, max_files_per_trigger: int
         .option("nullValue", CSV_NULL_MARKER)
         .option("mode", "FAILFAST")
         .option("latestFirst", False)
+        .option("maxFileAge", "36500d")
+        .option("enforceSchema", False)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     rows = reader.csv(f"{drop_root.rstrip('/')}/{DROP_GLOB}")
     return rows.select(
         *RAW_COLUMNS,
@@ -101,29 +114,32 @@ def classify_increment(drops: DataFrame, known_keys: DataFrame) -> DataFrame:
     not yet known becomes known in its first file with a valid-date row: its rows in
     that file are new (appended if valid, quarantined if not), its rows in earlier
     files are quarantined (they are all invalid), and its rows in later files are
-    known. Null codes are always new. Both steps are a partial aggregate and joins on
-    the member code, so no member's rows are gathered in one place.
+    known. Null codes are always new and take no part in the joins, which would send them all
+    to one task. Both steps are a partial aggregate and joins on the member code, so no
+    member's rows are gathered in one place.
     """
     valid = ~has_bad_date_text()
+    new_outcome = F.when(F.col("_valid"), F.lit(APPENDED)).otherwise(F.lit(QUARANTINED))
+    nameless = drops.where(F.col(KEY).isNull()).withColumn("_valid", valid)
+    drops = drops.where(F.col(KEY).isNotNull())
     order = F.struct(F.col("arrived_at"), F.col("drop_file"))
     tagged = drops.withColumn("_valid", valid).join(
         known_keys.select(KEY, F.lit(True).alias("_known")), KEY, "left"
     )
     first_valid = (
-        tagged.where(F.col(KEY).isNotNull() & F.col("_known").isNull() & F.col("_valid"))
+        tagged.where(F.col("_known").isNull() & F.col("_valid"))
         .groupBy(KEY)
         .agg(F.min(order).alias("_first"))
     )
     with_first = tagged.join(first_valid, KEY, "left")
-    new_outcome = F.when(F.col("_valid"), F.lit(APPENDED)).otherwise(F.lit(QUARANTINED))
     outcome = (
-        F.when(F.col(KEY).isNull(), new_outcome)
-        .when(F.col("_known"), F.lit(KNOWN))
+        F.when(F.col("_known"), F.lit(KNOWN))
         .when(F.col("_first").isNull() | (order < F.col("_first")), F.lit(QUARANTINED))
         .when(order == F.col("_first"), new_outcome)
         .otherwise(F.lit(KNOWN))
     )
-    return with_first.withColumn(OUTCOME, outcome).drop("_valid", "_known", "_first")
+    keyed = with_first.withColumn(OUTCOME, outcome).drop("_valid", "_known", "_first")
+    return keyed.unionByName(nameless.withColumn(OUTCOME, new_outcome).drop("_valid"))
 
 
 def file_counts(classified: DataFrame) -> DataFrame:
@@ -141,49 +157,53 @@ def file_counts(classified: DataFrame) -> DataFrame:
 
 
 class DropIngest:
-    """The per-micro-batch function of the drop stream, writing below ``target``.
+    """The per-micro-batch function of the drop stream.
 
     ``target/classified`` holds every drop row with its ``outcome``, partitioned by
     ``load_batch`` and ``outcome``; a batch is written by a single job.
-    ``warehouse_path`` is the warehouse as it stood before the stream; the stream
-    never rewrites it.
+    ``warehouse_path`` is the warehouse that new members are added to.
     """
 
     def __init__(self, warehouse_path: str, target: str):
         self.warehouse_path = warehouse_path
         self.target = target.rstrip("/")
 
-    def known_keys(self, spark: SparkSession, batch_id: int, batch_keys: DataFrame) -> DataFrame:
-        """Codes of the batch already known: in the warehouse or appended by an earlier batch.
+    def known_keys(self, spark: SparkSession, batch_keys: DataFrame) -> DataFrame:
+        """Codes of the batch that the warehouse already holds.
 
-        Both tables only grow, so they are semi-joined with the batch's distinct codes
-        before deduplication; a large warehouse is then filtered, not shuffled, when
-        the batch's codes are small enough to broadcast.
+        The warehouse is semi-joined with the batch's distinct codes before deduplication, so
+        that a large one is filtered, not shuffled, when those codes are few.
         """
-        base = read_parquet_or_empty(spark, self.warehouse_path, CLEAN_SCHEMA).select(KEY)
-        earlier = (
-            classified_rows(spark, self.target)
-            .where((F.col(OUTCOME) == APPENDED) & (F.col(BATCH) < batch_id))
-            .select(KEY)
-        )
-        seen = base.unionByName(earlier).join(batch_keys, KEY, "left_semi")
-        return distinct_keys(seen, KEY)
+        return distinct_keys(read_warehouse(spark, self.warehouse_path).select(KEY).join(batch_keys, KEY, "left_semi"), KEY)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ready = f"{self.target}/cleansed/{BATCH}={batch_id}"
+        if not storage.exists(spark, f"{ready}/_SUCCESS"):
+            self.classify(batch, batch_id, ready)
+        for path in storage.matching(spark, f"{ready}/part-*"):
+            storage.move(spark, path, f"{self.warehouse_path}/{path.rpartition('/')[2]}")
+
+    def classify(self, batch: DataFrame, batch_id: int, ready: str) -> None:
+        """Write the batch's rows by outcome, then its new members, cleansed, to ``ready``."""
         spark = batch.sparkSession
         # The batch is read by several branches of the plan; keep one parsed copy.
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        path = f"{self.target}/classified/{BATCH}={batch_id}"
         try:
-            known = self.known_keys(spark, batch_id, distinct_keys(rows, KEY))
+            known = self.known_keys(spark, distinct_keys(rows, KEY))
             (
                 classify_increment(rows, known)
                 .select(*RAW_COLUMNS, "drop_file", "arrived_at", OUTCOME)
                 .write.mode("overwrite")
+                .option("partitionOverwriteMode", "static")
                 .partitionBy(OUTCOME)
-                .parquet(f"{self.target}/classified/{BATCH}={batch_id}")
+                .parquet(path)
             )
         finally:
             rows.unpersist()
+        new = classified_rows(spark, self.target).where((F.col(BATCH) == batch_id) & (F.col(OUTCOME) == APPENDED))
+        new.select(*cleanse_columns()).write.mode("overwrite").parquet(ready)
 
 
 def ingest_drops(
@@ -193,14 +213,15 @@ def ingest_drops(
     target: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> None:
-    """Process every drop file available now, then stop.
+    """Process every drop file available now, adding new members to the warehouse, then stop.
 
     ``checkpoint`` keeps the stream's progress; running again with the same
     checkpoint resumes after the last completed batch and picks up new files only.
     """
     query = (
-        drop_stream(spark, drop_root, max_files_per_trigger)
+        drop_stream(spark, drop_root, max_files_per_trigger, max_bytes_per_trigger)
         .writeStream.foreachBatch(DropIngest(warehouse_path, target))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

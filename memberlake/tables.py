@@ -6,16 +6,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-MEMBER_TABLES = (
-    "member_source",
-    "member_drops",
-    "warehouse_members",
-    "member_archive",
-    "serving_members",
-    "audit_rules",
-)
-
-
 def table_path(base_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"

@@ -79,3 +79,18 @@ def test_null_status_comes_first_in_a_backfill(spark):
     archive = cleanse_members(_raw(spark, rows)).withColumn("index", F.col("member_id"))
     serving = scratch_path(spark, "serving")
     assert [r["member_id"] for r in load.backfill_next_batch(spark, archive, serving, 1).collect()] == [2]
+
+
+def test_year_zero_and_trailing_line_breaks_are_invalid(spark):
+    from memberlake.functions.dates import parse_day_first_date, parse_hour_minute
+
+    rows = spark.createDataFrame([("1/1/0000", "10:30\n"), ("1/1/2000\n", "10:30")], "d string, t string")
+    got = rows.select(parse_day_first_date("d").isNull(), parse_hour_minute("t").isNull()).collect()
+    assert [tuple(r) for r in got] == [(True, True), (True, False)]
+
+
+def test_profile_of_an_empty_table_has_a_row_for_each_column(spark):
+    from memberlake.operators.quality import column_value_profile
+
+    rows = column_value_profile(spark.createDataFrame([], "a string, b string"), ["a", "b"]).collect()
+    assert sorted((r["column_name"], r["rows"], r["max_length"]) for r in rows) == [("a", 0, None), ("b", 0, None)]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import types as T
 
 from memberlake.operators import load
 from memberlake.operators.cleanse import BadDateText
@@ -196,3 +197,33 @@ def test_upsert_prefers_source_on_equal_dates(spark):
     ]
     merged = load.upsert_latest(spark, _raw(spark, src), path).collect()
     assert [r["consultant"] for r in merged] == ["NEW LATE"]
+
+
+def test_failed_merge_keeps_the_warehouse(spark, monkeypatch):
+    path = scratch_path(spark, "warehouse")
+    held = [(i, None, None, None, None, None, None, None, None) for i in (1, 2)]
+    spark.createDataFrame(held, CLEAN_SCHEMA).write.parquet(path)
+    source = _raw(spark, [(3, None, "F", "ANA", None, "10/1/2023 8:00", None, None)])
+    moved, move = [], load.storage.move
+
+    def fails_second(spark, old, new):
+        moved.append(new)
+        if len(moved) == 2:
+            raise OSError("storage went away")
+        move(spark, old, new)
+
+    monkeypatch.setattr(load.storage, "move", fails_second)
+    with pytest.raises(OSError):
+        load.upsert_latest(spark, source, path)
+    monkeypatch.undo()
+    load.upsert_latest(spark, source, path)
+    assert sorted(r["member_id"] for r in spark.read.parquet(path).collect()) == [1, 2, 3]
+
+
+def test_backfill_schedule_of_close_repeats(spark):
+    """Members whose rows lie close together, so that batch ends decide what is skipped."""
+    rows = [((i * 7) % 40, None, None, None, None, None, None, dt.date(2023, 1, 1) + dt.timedelta(i // 3), None, i) for i in range(160)]
+    archive = spark.createDataFrame(rows, T.StructType([*CLEAN_SCHEMA.fields, T.StructField("index", T.LongType())]))
+    expected = sorted(_replay_backfills(archive.collect(), set(), 6))
+    got = load.backfill_schedule(archive, archive.limit(0), 6).collect()
+    assert sorted((r["index"], r["batch"]) for r in got) == expected

@@ -124,3 +124,17 @@ def test_text_survives_the_csv_round_trip(spark, warehouse):
     assert got["referral"] == note
     assert got["consultant"] == ""
     assert got["modality"] == "MUSCULAÇÃO"
+
+
+def test_old_files_are_ingested_and_members_reach_the_warehouse(spark, warehouse, tmp_path):
+    """A file dated long before the newest one still counts, and a repeated batch adds nothing."""
+    root, target, checkpoint = str(tmp_path / "drops"), scratch_path(spark, "target"), scratch_path(spark, "progress")
+    write_drops(root, FILES[1:2])
+    ingest.ingest_drops(spark, root, warehouse, target, checkpoint)
+    old = ("inbox/2023-12-01/members_old.csv", -720, [(201, "1/2/1990", "F", "ANA", "-", "2/1/2023 10:00", "-", "-")])
+    write_drops(root, [old])
+    ingest.ingest_drops(spark, root, warehouse, target, checkpoint)
+    loaded = sorted(r["member_id"] for r in spark.read.parquet(warehouse).select("member_id").collect())
+    assert loaded == [1, 101, 102, 103, 201]
+    ingest.DropIngest(warehouse, target)(spark.createDataFrame([], ingest.CLASSIFIED_SCHEMA), 1)
+    assert spark.read.parquet(warehouse).count() == len(loaded)
