@@ -71,7 +71,7 @@ def _grow(size: int) -> None:
 
 def powers(size: int, down: bool = False) -> np.ndarray:
     """The first powers of the hash's base, or of its inverse."""
-    if size > len(_powers.get("up", ())):
+    if not _powers or size > len(_powers["up"]):
         _grow(max(size, BLOCK + (BLOCK >> 2)))
     return _powers["down" if down else "up"][:size]
 
