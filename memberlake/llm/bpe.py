@@ -22,6 +22,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from memberlake.llm import words
+
 # How byte-level tokenizers cut a text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _SPACE_AFTER_SPACE = regex.compile(r"\s ")
@@ -204,7 +206,7 @@ def encode(text: str | Column, tokenizer: str) -> Column:
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
         worker = _codec(tokenizer)
-        return pa.array([worker.encode(t or "") for t in texts.to_pylist()], pa.binary())
+        return pa.array([worker.encode(t) for t in words.strings(texts)], pa.binary())
 
     return encoded(F.col(text) if isinstance(text, str) else text)
 

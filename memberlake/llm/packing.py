@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from memberlake.llm import words
 from memberlake.llm.bpe import byte_of_character
 from memberlake.tables import freeze
 
@@ -34,7 +35,7 @@ BLOCK_TOKENS = 2_000_000
 # Shorter pieces are cut only at the end of a document or a sequence.
 SHORTEST_PIECE = 256
 # Encoded words that a worker keeps.
-KEPT = 500_000
+KEPT = 300_000
 
 MARKS = ",."
 LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[,.]?")
@@ -84,8 +85,8 @@ class WordIds:
             for mark in MARKS:
                 text = text.replace(mark + self.END, self.END + mark + self.END)
             found = np.array(self.merger.encode_ordinary(text))
-            words = np.array([2 if part[-1] in MARKS else 1 for part in latin])
-            bounds = (4 * np.flatnonzero(self.ends[found])[np.cumsum(words) - 1] + 4).tolist()
+            counts = np.array([2 if part[-1] in MARKS else 1 for part in latin])
+            bounds = (4 * np.flatnonzero(self.ends[found])[np.cumsum(counts) - 1] + 4).tolist()
             ids, start = self.ids[found].tobytes(), 0
             for part, end in zip(latin, bounds, strict=True):
                 self.known[part] = ids[start:end]
@@ -109,7 +110,7 @@ def _word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
-def _groups(texts: list[str], size: int = 2 << 20) -> Iterator[list[str]]:
+def _groups(texts: Iterable[str], size: int = 1 << 20) -> Iterator[list[str]]:
     """Consecutive texts, together of about ``size`` characters."""
     group, held = [], 0
     for text in texts:
@@ -128,7 +129,7 @@ def _tokenise(tokenizer: str, end_id: int, block_tokens: int):
         block, held = TaskContext.get().partitionId() << 12, 0
         for batch in batches:
             row = 0
-            for texts in _groups([t or "" for t in batch.column(2).to_pylist()]):
+            for texts in _groups(words.strings(batch.column(2))):
                 ids = [found + end for found in encoder.encode(texts)]
                 counts, blocks = [len(x) // 4 for x in ids], []
                 for n in counts:
@@ -142,6 +143,8 @@ def _tokenise(tokenizer: str, end_id: int, block_tokens: int):
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["block", "doc_id", "source", "ids", "doc_tokens"])
                 row += len(ids)
+        # The worker goes on to other work; the next task learns its own words.
+        encoder.known.clear()
 
     return tokenise
 

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from memberlake.llm import words
 from memberlake.llm.components import components
 from memberlake.tables import freeze
 
@@ -32,10 +33,10 @@ def text_fingerprint(text: str, shingle: int) -> int:
     Words are runs of characters other than ASCII white space, with A to Z in lower case. A
     text of fewer words than ``shingle`` is one shingle; one without words gives 0.
     """
-    words = text.encode().lower().split()
-    if not words:
+    parts = text.encode().lower().split()
+    if not parts:
         return 0
-    shingles = map(b" ".join, zip(*(words[i:] for i in range(shingle)), strict=False)) if len(words) > shingle else [b" ".join(words)]
+    shingles = map(b" ".join, zip(*(parts[i:] for i in range(shingle)), strict=False)) if len(parts) > shingle else [b" ".join(parts)]
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
     votes = np.zeros(64, np.int64)
     for start in range(0, len(hashes), 1 << 16):
@@ -49,7 +50,7 @@ def fingerprint(text: str | Column, shingle: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def prints(texts: pa.Array) -> pa.Array:
-        found = np.array([text_fingerprint(t or "", shingle) for t in texts.to_pylist()], np.uint64)
+        found = np.array([text_fingerprint(t, shingle) for t in words.strings(texts)], np.uint64)
         return pa.array(found.view(np.int64))
 
     return prints(F.col(text) if isinstance(text, str) else text)

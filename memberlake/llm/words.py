@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK = 4 << 20
+BLOCK = 1 << 20
 
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -26,6 +26,13 @@ _MASK = (1 << 64) - 1
 _powers: dict[str, np.ndarray] = {}
 
 
+def strings(texts: pa.Array) -> Iterator[str]:
+    """Every text as a string, made a few at a time; null counts as empty."""
+    for start in range(0, len(texts), 128):
+        for text in texts.slice(start, 128).to_pylist():
+            yield text or ""
+
+
 def blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Bytes and text offsets of consecutive blocks of ``texts``; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
