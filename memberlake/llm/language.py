@@ -223,6 +223,7 @@ def language_of(net: Network, text: str | Column) -> Column:
     @F.arrow_udf("language string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         best, scores = label_texts(net, texts)
+        words.release()
         names = pa.array(net.languages, pa.string()).take(pa.array(best))
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["language", "score"])
 

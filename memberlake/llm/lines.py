@@ -128,6 +128,7 @@ def _prints(window: int):
                 ]
                 yield pa.RecordBatch.from_arrays(columns, _NAMES)
                 row += len(offsets) - 1
+        words.release()
 
     return prints
 

@@ -34,8 +34,8 @@ from memberlake.tables import freeze
 BLOCK_TOKENS = 2_000_000
 # Shorter pieces are cut only at the end of a document or a sequence.
 SHORTEST_PIECE = 256
-# Encoded words that a worker keeps.
-KEPT = 300_000
+# Encoded words that a worker keeps, and words that the general tokenizer gets at a time.
+KEPT, AT_ONCE = 300_000, 2_000
 
 MARKS = ",."
 LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[,.]?")
@@ -92,8 +92,10 @@ class WordIds:
                 self.known[part] = ids[start:end]
                 start = end
         others = list(parts.difference(latin))
-        for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            self.known[part] = np.array(found.ids, "<u4").tobytes()
+        for start in range(0, len(others), AT_ONCE):
+            some = others[start : start + AT_ONCE]
+            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self.known[part] = np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -145,6 +147,7 @@ def _tokenise(tokenizer: str, end_id: int, block_tokens: int):
                 row += len(ids)
         # The worker goes on to other work; the next task learns its own words.
         encoder.known.clear()
+        words.release()
 
     return tokenise
 

@@ -51,6 +51,7 @@ def fingerprint(text: str | Column, shingle: int = 3) -> Column:
     @F.arrow_udf("long")
     def prints(texts: pa.Array) -> pa.Array:
         found = np.array([text_fingerprint(t, shingle) for t in words.strings(texts)], np.uint64)
+        words.release()
         return pa.array(found.view(np.int64))
 
     return prints(F.col(text) if isinstance(text, str) else text)

@@ -7,6 +7,7 @@ byte of a block, and a block ends with the text that takes it over ``BLOCK`` byt
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,14 @@ _MASK = (1 << 64) - 1
 _powers: dict[str, np.ndarray] = {}
 
 
+def release() -> None:
+    """Give freed memory back to the machine; a worker that lives on would keep it otherwise."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim:
+        trim(0)
+
+
 def strings(texts: pa.Array) -> Iterator[str]:
     """Every text as a string, made a few at a time; null counts as empty."""
     for start in range(0, len(texts), 128):
