@@ -56,10 +56,9 @@ ARCHIVE_COLUMNS = ["index"] + CLEAN_COLUMNS
 # Columns of a file drop besides the raw record.
 DROP_COLUMNS = RAW_COLUMNS + ["drop_file", "arrived_at"]
 
-# Source column names of the operational system mapped to ours.
+# Column names of the operational member table mapped to ours.
 SOURCE_NAMES = {
     "Código": "member_id",
-    "Código de cliente": "member_id",
     "Nascimento": "birth_date",
     "Sexo": "sex",
     "Consultor": "consultant",
@@ -67,9 +66,6 @@ SOURCE_NAMES = {
     "Último Status": "last_status",
     "Modalidade": "modality",
     "Como Conheceu": "referral",
-    "data última presença": "last_visit_date",
-    "hora última presença": "last_visit_time",
-    "idade": "age",
 }
 
 # The typed placeholder meaning "none" or "not stated".

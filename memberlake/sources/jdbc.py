@@ -19,6 +19,20 @@ from memberlake.schema import RAW_COLUMNS, RAW_SCHEMA
 KEY = "member_id"
 
 
+def quoted(name: str, url: str = "") -> str:
+    """A column name as SQL text, in the quotes of the database that ``url`` names.
+
+    MySQL, MariaDB and Spark quote names with backticks, other databases with double quotes.
+    """
+    mark = "`" if not url or url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+    return mark + name.replace(mark, 2 * mark) + mark
+
+
+def _database_names(column_names: Mapping[str, str] | None) -> dict[str, str]:
+    """Database name of each raw column; columns that are not mapped keep their name."""
+    return {c: c for c in RAW_COLUMNS} | {ours: db for db, ours in (column_names or {}).items()}
+
+
 def range_predicates(column: str, lower: int, upper: int, slices: int) -> list[str]:
     """Disjoint predicates covering every value of an integer ``column``, nulls included.
 
@@ -50,6 +64,7 @@ def range_predicates(column: str, lower: int, upper: int, slices: int) -> list[s
 
 def key_bounds(spark: SparkSession, url: str, table: str, options: Mapping[str, str], key: str = KEY):
     """Minimum and maximum of ``key``, computed inside the database (one small query)."""
+    key = quoted(key, url)
     row = (
         spark.read.format("jdbc")
         .options(**options)
@@ -75,17 +90,12 @@ def read_member_table(
     ``column_names`` maps database column names to the raw column names when they
     differ. Text is kept byte for byte; the result carries the declared raw schema.
     """
-    names = dict(column_names or {})
-    db_key = next((db for db, ours in names.items() if ours == KEY), KEY)
-    lo, hi = bounds if bounds is not None else key_bounds(spark, url, table, options, db_key)
-    if lo is None:
-        predicates = [f"{db_key} IS NULL"]
-    else:
-        predicates = range_predicates(db_key, int(lo), int(hi), slices)
-    props = dict(options)
-    rows = spark.read.jdbc(url, table, predicates=predicates, properties=props)
-    rows = rows.withColumnsRenamed(names) if names else rows
-    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
+    names = _database_names(column_names)
+    lo, hi = bounds if bounds is not None else key_bounds(spark, url, table, options, names[KEY])
+    key = quoted(names[KEY], url)
+    predicates = [f"{key} IS NULL"] if lo is None else range_predicates(key, int(lo), int(hi), slices)
+    rows = spark.read.jdbc(url, table, predicates=predicates, properties=dict(options))
+    return rows.select(*[F.col(quoted(names[f.name])).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
 
 
 def read_query(spark: SparkSession, url: str, sql: str, options: Mapping[str, str]) -> DataFrame:
@@ -93,15 +103,20 @@ def read_query(spark: SparkSession, url: str, sql: str, options: Mapping[str, st
     return spark.read.format("jdbc").options(**options).option("url", url).option("query", sql).load()
 
 
-def new_members_query(source_table: str, warehouse_table: str, key: str = KEY) -> str:
-    """The new-member extract as one statement for the source database.
+def new_members_query(
+    source_table: str, warehouse_table: str, key: str = KEY,
+    column_names: Mapping[str, str] | None = None, url: str = "",
+) -> str:
+    """The new-member extract as one statement for the database that ``url`` names.
 
-    Rows whose code equals no warehouse code; null codes match nothing and pass.
+    Rows whose code equals no warehouse code; null codes match nothing and pass. ``key`` is
+    the warehouse's code column; ``column_names`` maps the source's column names to ours.
     """
-    cols = ", ".join(f"s.{c}" for c in RAW_COLUMNS)
+    names = _database_names(column_names)
+    cols = ", ".join(f"s.{quoted(names[c], url)} AS {quoted(c, url)}" for c in RAW_COLUMNS)
     return (
         f"SELECT {cols} FROM {source_table} s WHERE NOT EXISTS "
-        f"(SELECT 1 FROM {warehouse_table} w WHERE w.{key} = s.{key})"
+        f"(SELECT 1 FROM {warehouse_table} w WHERE w.{quoted(key, url)} = s.{quoted(names[KEY], url)})"
     )
 
 

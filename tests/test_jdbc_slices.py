@@ -9,7 +9,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from memberlake.sources.jdbc import new_members_query, range_predicates
+from memberlake.schema import SOURCE_NAMES
+from memberlake.sources.jdbc import new_members_query, quoted, range_predicates
 from memberlake.tables import read_table
 
 
@@ -49,3 +50,24 @@ def test_new_members_query_runs_as_the_extract(spark, small_dir):
 
     want = etl_extract_new(spark, small_dir)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_extract_runs_on_tables_with_their_original_column_names(spark, small_dir):
+    from memberlake.plans.source import etl_extract_new
+
+    original = {ours: name for name, ours in SOURCE_NAMES.items()}
+    source = read_table(spark, small_dir, "member_source").withColumnsRenamed(original)
+    source.createOrReplaceTempView("original_source")
+    warehouse = read_table(spark, small_dir, "warehouse_members").withColumnRenamed("member_id", "Código de cliente")
+    warehouse.createOrReplaceTempView("original_warehouse")
+    got = spark.sql(new_members_query("original_source", "original_warehouse", "Código de cliente", SOURCE_NAMES))
+    want = etl_extract_new(spark, small_dir)
+    assert got.columns == want.columns
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    slices = range_predicates(quoted("Código"), 1_010_000, 1_030_000, 4)
+    assert sum(source.where(p).count() for p in slices) == source.count()
+
+
+def test_names_get_the_quotes_of_their_database():
+    assert quoted("Último Status", "jdbc:mysql://host/db") == "`Último Status`"
+    assert quoted('a"b', "jdbc:postgresql://host/db") == '"a""b"'
