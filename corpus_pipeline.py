@@ -2,6 +2,9 @@
 
 Each stage reads the table that the stage before it wrote. All but the last return documents
 with the columns they came with; a text that changes gets a new ``n_chars``.
+
+Python workers hold whole batches of rows, and texts can be long. The stages that use Python
+therefore lower the session's number of rows in a batch to ``BATCH_ROWS``.
 """
 
 from __future__ import annotations
@@ -15,6 +18,11 @@ from memberlake.tables import freeze, read_table
 
 # A document stays if its language is at least this certain.
 LEAST_CERTAIN = 0.4
+BATCH_ROWS = 2000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 
 def _resized(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -24,18 +32,21 @@ def _resized(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in one of the labelled languages; texts without letters go."""
+    _small_batches(spark)
     found = language.identify(docs, language.fit(docs))
     return found.filter((F.col("lang_pred") != "und") & (F.col("lang_score") >= LEAST_CERTAIN)).select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out passages that occur earlier; documents of which nothing is left go."""
+    _small_batches(spark)
     found = lines.drop_repeated(docs)
     return _resized(found.filter((F.col("runs_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")), docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, and one of rows that are equal."""
+    _small_batches(spark)
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     groups = simhash.near_duplicates(keyed, doc_id="_key", shingle=3, bits=3)
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_first"))
@@ -49,6 +60,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token sequences with every source in its share."""
+    _small_batches(spark)
     return packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
 
 

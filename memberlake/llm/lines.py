@@ -166,18 +166,15 @@ def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", w
 @F.arrow_udf(T.StringType())
 def _without(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
     """Texts without the given runs of lines; texts without runs stay as they are."""
-    kept = []
-    for text, first, last in zip(texts.to_pylist(), firsts.to_pylist(), lasts.to_pylist(), strict=True):
-        if not first:
-            kept.append(text)
-            continue
-        data = np.frombuffer(text.encode(), np.uint8)
+    changed, kept = firsts.is_valid(), []
+    for text, first, last in zip(texts.filter(changed), firsts.filter(changed), lasts.filter(changed), strict=True):
+        data = np.frombuffer(text.as_py().encode(), np.uint8)
         starts = np.append(_lines(data, np.array([0, len(data)]))[-1], len(data))
         stays = np.ones(len(data), bool)
-        for a, b in zip(first, last, strict=True):
+        for a, b in zip(first.as_py(), last.as_py(), strict=True):
             stays[starts[a] : starts[b + 1]] = False
         kept.append(data[stays].tobytes().decode())
-    return pa.array(kept, pa.string())
+    return pc.replace_with_mask(texts, changed, pa.array(kept, texts.type))
 
 
 def drop_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 10) -> DataFrame:
