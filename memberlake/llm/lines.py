@@ -1,13 +1,15 @@
 """Removal of runs of lines that an earlier document, or the same one, already holds.
 
-A text is cut into lines at line breaks and after sentence ends, so that a passage is found
-again when it is wrapped differently or stands inside a paragraph. Winnowing picks, from every
-window of consecutive lines with at least ``window`` words, the line of the smallest hash. The
-lines from a pick on that make up ``window`` words are its fingerprint. Equal fingerprints are
-brought together, every one is compared with the first, and the match is extended to both
-sides line by line. A block of texts first does so by itself and passes on one row for each
-fingerprint to compare, so that a very common line does not pile up in one place. Any run of twice ``window`` words that occurs earlier is found, and so is
-a single line of ``window`` words.
+A text is cut into lines at line breaks, after sentence ends, and after words whose own hash
+says so, about one in four. Equal passages are therefore cut alike wherever they stand, also
+inside a long sentence or a text without stops; only the words before their first cut and after
+their last one are not compared. Winnowing picks, from every window of consecutive lines with at
+least ``window`` words, the line of the smallest hash. The lines from a pick on that make up
+``window`` words are its fingerprint. Equal fingerprints are brought together, every one is
+compared with the first, and the match is extended to both sides line by line. A block of texts
+first does so by itself and passes on one row for each fingerprint to compare, so that a very
+common line does not pile up in one place. Any run of lines with twice ``window`` words that
+occurs earlier is found, and so is a single line of ``window`` words.
 """
 
 from __future__ import annotations
@@ -26,12 +28,15 @@ from memberlake.llm import words
 _STOPS = np.zeros(256, bool)
 _STOPS[[33, 46, 63]] = True  # ! . ?
 
+# A line also ends after each word whose hash is divisible by this.
+PIECE = 4
+
 _NAMES = ["print", "doc_key", "doc_id", "first", "last", "before", "after", "found"]
 _PRINTS = "print long, doc_key long, doc_id {id}, first int, last int, before array<int>, after array<int>, found boolean"
 
 
 def line_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where lines start: at each text, after a line break, and after a stop and white space."""
+    """Where texts, their written lines and their sentences start."""
     cut, stop = data[:-1] == 10, _STOPS[data]
     stop[offsets[1:][offsets[1:] > offsets[:-1]] - 1] = False
     cut[1:] |= words.WHITE[data[1:-1]] & stop[:-2]
@@ -43,8 +48,9 @@ def _lines(data: np.ndarray, offsets: np.ndarray):
 
     Lines without words belong to the line before them.
     """
-    starts = line_starts(data, offsets)
     begin, end, _ = words.spans(words.WHITE[data], offsets)
+    final = words.hashes(data, begin, end) % np.uint64(PIECE) == 0
+    starts = np.union1d(line_starts(data, offsets), begin[1:][final[:-1]])
     line, heads = np.unique(np.searchsorted(starts, begin, "right") - 1, return_index=True)
     counts = np.diff(np.concatenate([heads, [len(begin)]]))
     ends = end[heads + counts - 1] if len(heads) else end

@@ -116,6 +116,21 @@ def test_repeated_runs_of_lines_go(spark):
     assert lines.drop_repeated(_documents(spark, ODD)).count() == len(ODD)
 
 
+def test_passages_inside_unpunctuated_texts_go(spark):
+    rng = random.Random(7)
+    make = lambda n: ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(n)]
+    passages = [make(60) for _ in range(50)]
+    texts = [" ".join([*make(70), *passage, *make(70)]) for passage in passages * 2]
+    kept = {r["doc_id"]: r["text"] for r in lines.drop_repeated(_documents(spark, texts)).collect()}
+    assert all(kept[i] == texts[i] for i in range(50))
+    gone = []
+    for i, passage in enumerate(passages, 50):
+        left = set(kept[i].split())
+        gone.append(sum(word not in left for word in passage))
+        assert len(left) == 200 - gone[-1]
+    assert min(gone) >= 10 and sum(gone) > 50 * 60 / 2
+
+
 def test_secrets_match_plain_search(spark):
     rng = random.Random(3)
     parts = ["token", "=", ":", " ", "'", "APIKEY", "abcdef", "AKIA", "ABCDEFGH12345678", "0123456789abcdef", "é", "😀", "\n", "secret"]
