@@ -4,8 +4,9 @@ Every source has a queue of documents. Deficit round-robin serves the queues: in
 which fills one sequence, a source earns tokens in proportion to its target share and spends
 them on pieces of its documents; what it could not spend, or had to borrow, it carries on.
 
-Documents are packed in blocks of bounded size, all at once. A block starts with the deficits
-that the blocks before it leave behind; those follow from token counts alone, so they are
+Documents are packed in blocks of about equal size, all at once. A hash deals them to the blocks,
+so that each holds every source in its part of the whole, however the table is sorted. A block
+starts with the deficits that the blocks before it leave behind; those follow from token counts alone, so they are
 known before any block is packed. A block's last tokens go into sequences whose lengths are
 powers of two, so that nothing has to be padded.
 """
@@ -30,7 +31,7 @@ from memberlake.llm import words
 from memberlake.llm.bpe import byte_of_character
 from memberlake.tables import freeze
 
-# Tokens of a block, apart from the document that takes it over this number.
+# Tokens of a block on average, at most.
 BLOCK_TOKENS = 2_000_000
 # Shorter pieces are cut only at the end of a document or a sequence.
 SHORTEST_PIECE = 256
@@ -40,7 +41,7 @@ KEPT, AT_ONCE = 300_000, 2_000
 MARKS = ",."
 LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[,.]?")
 
-_TOKENISED = "block long, doc_id {id}, source {source}, ids binary, doc_tokens long"
+_TOKENISED = "number long, doc_id {id}, source {source}, ids binary, doc_tokens long"
 _PACKED = "doc_id {id}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -125,26 +126,21 @@ def _groups(texts: Iterable[str], size: int = 1 << 20) -> Iterator[list[str]]:
         yield group
 
 
-def _tokenise(tokenizer: str, end_id: int, block_tokens: int):
+def _tokenise(tokenizer: str, end_id: int):
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _word_ids(tokenizer), np.array([end_id], "<u4").tobytes()
-        block, held = TaskContext.get().partitionId() << 12, 0
+        number = TaskContext.get().partitionId() << 33
         for batch in batches:
             row = 0
             for texts in _groups(words.strings(batch.column(2))):
                 ids = [found + end for found in encoder.encode(texts)]
-                counts, blocks = [len(x) // 4 for x in ids], []
-                for n in counts:
-                    if held >= block_tokens:
-                        block, held = block + 1, 0
-                    blocks.append(block)
-                    held += n
                 columns = [
-                    pa.array(blocks, pa.int64()), batch.column(0).slice(row, len(ids)), batch.column(1).slice(row, len(ids)),
-                    pa.array(ids, pa.binary()), pa.array(counts, pa.int64()),
+                    pa.array(np.arange(number, number + len(ids))), batch.column(0).slice(row, len(ids)), batch.column(1).slice(row, len(ids)),
+                    pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["block", "doc_id", "source", "ids", "doc_tokens"])
+                yield pa.RecordBatch.from_arrays(columns, ["number", "doc_id", "source", "ids", "doc_tokens"])
                 row += len(ids)
+                number += len(ids)
         # The worker goes on to other work; the next task learns its own words.
         encoder.known.clear()
         words.release()
@@ -187,6 +183,7 @@ def serve(
 
 def _pack(size: int):
     def pack(key: tuple, docs: pa.Table, targets: pa.Table) -> pa.Table:
+        docs = docs.sort_by("number")  # the same result if a task runs again
         ids, counts = docs["ids"].to_pylist(), docs["doc_tokens"].to_pylist()
         place = {source: i for i, source in enumerate(targets["queue"].to_pylist())}
         queues = [deque() for _ in place]
@@ -230,7 +227,10 @@ def pack(
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), F.col(text).alias("text"))
     kinds = {"id": rows.schema["doc_id"].dataType.simpleString(), "source": rows.schema["source"].dataType.simpleString()}
-    tokenised = freeze(rows.mapInArrow(_tokenise(tokenizer, end_id, block_tokens), _TOKENISED.format(**kinds)), "tokenised")
+    tokenised = freeze(rows.mapInArrow(_tokenise(tokenizer, end_id), _TOKENISED.format(**kinds)), "tokenised")
+    total = tokenised.agg(F.sum("doc_tokens")).first()[0] or 0
+    dealt = F.pmod(F.xxhash64("number"), F.lit(max(1, -(-total // block_tokens))))
+    tokenised = tokenised.withColumn("block", dealt)
 
     counts = tokenised.groupBy("block", "source").agg(F.sum("doc_tokens").alias("n"))
     if mixture is None:

@@ -92,6 +92,18 @@ def test_packing_gives_back_every_token_once(spark):
     assert packing.pack(docs.limit(0), path).count() == 0
 
 
+def test_packing_mixes_the_sources_of_a_sorted_table(spark):
+    rows = [(i, "some words of a text " * 20, "en", "abcd"[i // 500], 0) for i in range(2000)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartitionByRange(4, "source")
+    pieces = packing.pack(docs, f"{TOKENIZERS}/word_bpe_49k.json", block_tokens=50_000).toPandas()
+    pieces["source"] = pieces.doc_id // 500
+    held = pieces.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)
+    full = held[held.sum(axis=1) == 2048]
+    assert full.sum().sum() > 0.9 * pieces.length.sum()
+    near = ((full / 2048 - 0.25).abs() < 0.15).all(axis=1)
+    assert full.shape[1] == 4 and near.mean() > 0.8
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng = random.Random(4)
     base = [" ".join(rng.choices("abcdefghijklmnop", k=60)) for _ in range(30)]
