@@ -44,10 +44,12 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z]
 WINDOW = 20
 # Character classes, tried in this order, with the entropy in bits that a window must reach.
 CLASSES = ((r"^[0-9a-fA-F-]+$", 2.9), (r"^[A-Za-z0-9]+$", 3.6), (r"", 3.8))
-# Strings that look random and are harmless: version-4 identifiers, paths and placeholders.
+# Strings that look random and are harmless: version-4 identifiers, paths and placeholders. A path
+# starts with two lower-case parts, and all behind them are words and numbers set apart, since a
+# key can stand at the end of one.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^/?(?:[a-z_-]+[0-9]{0,4}/){2,}",
+    r"^/?(?:[a-z_-]+[0-9]{0,4}/){2}(?:[/_-]|(?:[A-Z]?[a-z]+[0-9]{0,4}|[0-9]+)(?![A-Za-z0-9]))*+$",
     r"(?i)example|placeholder|x{8}|0{12}",
 )
 

@@ -159,6 +159,15 @@ def test_secrets_match_plain_search(spark):
     assert {r["text"] for r in clean} == {"see [SECRET] now", "id 123e4567-e89b-42d3-a456-426614174000"}
 
 
+def test_keys_at_the_end_of_paths_are_secrets(spark):
+    # Made up for this test: keys in the forms that web addresses carry them in, and harmless paths.
+    keys = ["invalid/hooks/services/T01AB2CD3/B04EF5GH6/aZ3k9QmX7vLp2RtY8wNc4JdS", "invalid/api/v1/keys/kJ8s9Dk2LmQ0xZ7vB3nT"]
+    paths = ["usr/share/python3/dist-packages/numpy", "/news/world/2015/04/12/Quick-brown-fox-jumps-over-lazy-dogs", "a/b/" + "c1/" * 20000]
+    found = {r["text"]: r["secrets"] for r in secrets.find_secrets(_documents(spark, keys + paths)).collect()}
+    assert all([tuple(s) for s in found[key]] == [(0, 3, len(key), "random")] for key in keys)
+    assert not any(found[path] for path in paths)
+
+
 def test_quality_measures_match_plain_counts(spark):
     rng = random.Random(6)
     texts = ["".join(rng.choices(["a ", "b ", "c\n", "#", "Dé "], k=rng.randint(0, 60))) for _ in range(200)] + ODD
