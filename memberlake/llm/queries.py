@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlake.llm import bpe, language, lines, nearest, ngrams, packing, quality, secrets, sharding, simhash
-from memberlake.tables import read_table, scratch_path
+from memberlake.llm import bpe, codes, divergence, language, lines, nearest, ngrams, packing, quality, secrets, sharding, simhash
+from memberlake.tables import freeze, read_table, scratch_path
 
 SHARDS = 24
 
@@ -128,3 +128,58 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "utf-8"), 256).alias("decoded_sha256"),
     )
+
+
+def coded_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Code and coding error of every vector, and the error of all vectors of its label."""
+    vectors = read_table(spark, tables, "embeddings")
+    books = codes.fit(vectors)
+    coded = vectors.select("vec_id", "label", codes.encode("embedding", books).alias("found")).select("vec_id", "label", "found.*")
+    coded = freeze(coded.filter(F.col("code").isNotNull()), "codes")
+    sums = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256")
+    )
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return divergence.audit(read_table(spark, tables, "documents"))
+
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS row, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), found AS (
+    SELECT row, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs
+), kept AS (
+    SELECT lang, term FROM found GROUP BY lang, term HAVING count(DISTINCT row) >= 30
+), counts AS (
+    SELECT lang, source, term, count(*) AS n FROM found JOIN kept USING (lang, term) GROUP BY ALL
+), groups AS (
+    SELECT DISTINCT lang, source FROM docs
+), sizes AS (
+    SELECT lang, count(*) AS v FROM kept GROUP BY lang
+), full_counts AS (
+    SELECT g.lang, g.source, k.term, coalesce(c.n, 0) AS n, v
+    FROM groups g JOIN kept k USING (lang) JOIN sizes USING (lang) LEFT JOIN counts c ON c.lang = g.lang AND c.source = g.source AND c.term = k.term
+), shares AS (
+    SELECT lang, source, term, n, 1 + (1000000000 * (n + 5)::HUGEINT) // (sum(n) OVER (PARTITION BY lang, source) + 5 * v) AS p
+    FROM full_counts
+), whole AS (
+    SELECT lang, term, 1 + (1000000000 * (sum(n) + 5)) // (sum(sum(n)) OVER (PARTITION BY lang) + 5 * any_value(v)) AS q
+    FROM full_counts GROUP BY lang, term
+), pairs AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(d.value, 0) AS value
+    FROM groups a JOIN groups b ON a.lang = b.lang AND a.source <> b.source LEFT JOIN (
+        SELECT x.lang, x.source, y.source AS other, sum(abs(x.p - y.p)) AS value
+        FROM shares x JOIN shares y ON x.lang = y.lang AND x.term = y.term GROUP BY ALL
+    ) d ON d.lang = a.lang AND d.source = a.source AND d.other = b.source
+), terms AS (
+    SELECT lang, source, 'term' AS part, term AS item, p - q AS value FROM shares JOIN whole USING (lang, term) WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM (SELECT * FROM pairs UNION ALL SELECT * FROM terms) QUALIFY part = 'pair' OR rank <= 50
+"""

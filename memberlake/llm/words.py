@@ -2,7 +2,7 @@
 
 A word is a run of bytes other than the six ASCII white-space characters. Working on the
 buffer with numpy avoids one Python object per word. Memory is about forty bytes for each
-byte of a block, and a block ends with the text that takes it over ``BLOCK`` bytes.
+byte of a block.
 """
 
 from __future__ import annotations
@@ -42,8 +42,11 @@ def strings(texts: pa.Array) -> Iterator[str]:
             yield text or ""
 
 
-def blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bytes and text offsets of consecutive blocks of ``texts``; null counts as empty."""
+def blocks(texts: pa.Array | pa.ChunkedArray, size: int = BLOCK) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bytes and text offsets of consecutive blocks of ``texts``; null counts as empty.
+
+    A block ends with the text that takes it over ``size`` bytes.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -54,7 +57,7 @@ def blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.n
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     start = 0
     while start < len(texts):
-        end = int(np.searchsorted(offsets, offsets[start] + BLOCK, "left"))
+        end = int(np.searchsorted(offsets, offsets[start] + size, "left"))
         end = min(max(end, start + 1), len(texts))
         yield data[offsets[start] : offsets[end]], offsets[start : end + 1] - offsets[start]
         start = end
