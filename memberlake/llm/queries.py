@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlake.llm import bpe, codes, divergence, language, lines, nearest, ngrams, packing, quality, secrets, sharding, simhash
+from memberlake.llm import bpe, codes, divergence, forest, language, lines, nearest, ngrams, packing, quality, secrets, sharding, simhash
 from memberlake.tables import freeze, read_table, scratch_path
 
 SHARDS = 24
@@ -147,6 +147,12 @@ def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
     return divergence.audit(read_table(spark, tables, "documents"))
 
 
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Group of every document among those that share four fifths of their four-word shingles."""
+    groups = forest.near_duplicates(read_table(spark, tables, "documents"), shingle=4, least=80)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 SOURCE_DIVERGENCE_SQL = r"""
 WITH docs AS (
     SELECT row_number() OVER () AS row, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
