@@ -5,11 +5,13 @@ says so, about one in four. Equal passages are therefore cut alike wherever they
 inside a long sentence or a text without stops; only the words before their first cut and after
 their last one are not compared. Winnowing picks, from every window of consecutive lines with at
 least ``window`` words, the line of the smallest hash. The lines from a pick on that make up
-``window`` words are its fingerprint. Equal fingerprints are brought together, every one is
-compared with the first, and the match is extended to both sides line by line. A block of texts
-first does so by itself and passes on one row for each fingerprint to compare, so that a very
-common line does not pile up in one place. Any run of lines with twice ``window`` words that
-occurs earlier is found, and so is a single line of ``window`` words.
+``window`` words are its fingerprint.
+
+Fingerprints travel as bare hashes with their places. Those that occur once end there. For each of
+the others, the lines around its first place are looked up, and every later place is compared with
+them and extended to both sides line by line. Any run of lines with twice ``window`` words that
+occurs earlier is found, and so is a single line of ``window`` words. Results do not depend on how
+the table is split into files or batches.
 """
 
 from __future__ import annotations
@@ -19,11 +21,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from memberlake.llm import words
+from memberlake.llm.batches import small_batches
+from memberlake.tables import freeze
 
 _STOPS = np.zeros(256, bool)
 _STOPS[[33, 46, 63]] = True  # ! . ?
@@ -31,8 +34,8 @@ _STOPS[[33, 46, 63]] = True  # ! . ?
 # A line also ends after each word whose hash is divisible by this.
 PIECE = 4
 
-_NAMES = ["print", "doc_key", "doc_id", "first", "last", "before", "after", "found"]
-_PRINTS = "print long, doc_key long, doc_id {id}, first int, last int, before array<int>, after array<int>, found boolean"
+# Of a fingerprint's places in a block of texts: the only one, the first of several, a later one.
+_ONLY, _FIRST, _LATER = range(3)
 
 
 def line_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -76,111 +79,156 @@ def _pick(texts: np.ndarray, hashes: np.ndarray, counts: np.ndarray, window: int
     return picks, last[picks]
 
 
-def _ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, back: bool) -> pa.ListArray:
-    """The values from each start up to its end, or from its end back to its start."""
-    sizes = ends - starts
-    total = np.concatenate([[0], np.cumsum(sizes)])
-    step = np.arange(total[-1]) - np.repeat(total[:-1], sizes)
-    place = np.repeat(ends - 1, sizes) - step if back else np.repeat(starts, sizes) + step
-    return pa.ListArray.from_arrays(pa.array(total, pa.int32()), pa.array(values[place]))
-
-
-def _reach(values: np.ndarray, ours: np.ndarray, first: np.ndarray, room: np.ndarray, step: int) -> np.ndarray:
-    """How many values beyond ``ours`` equal those beyond ``first``, up to ``room``."""
-    reach, going = np.zeros(len(ours), np.int64), np.flatnonzero(room > 0)
-    while len(going):
-        beyond = (reach[going] + 1) * step
-        going = going[values[ours[going] + beyond] == values[first[going] + beyond]]
-        reach[going] += 1
-        going = going[reach[going] < room[going]]
-    return reach
-
-
 def _prints(window: int):
+    """Fingerprints with the number of their first line and what place it is in its block."""
+
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = 0
-            rank = np.argsort(pc.sort_indices(batch.column(1)).to_numpy())
-            doc_key = batch.column(0).to_numpy()
             for data, offsets in words.blocks(batch.column(2)):
                 text, number, hashes, counts, _ = _lines(data, offsets)
                 picks, last = _pick(text, hashes, counts, window)
-                # What the matches may be extended over: lines with as many words on either side.
-                total, own = np.concatenate([[0], np.cumsum(counts)]), text[picks]
-                low = np.maximum(np.searchsorted(total, total[picks] - window), np.searchsorted(text, own))
-                high = np.minimum(np.searchsorted(total, total[last + 1] + window), np.searchsorted(text, own, "right"))
                 chain = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.mix(hashes) * words.powers(len(hashes)), dtype=np.uint64)])
                 key = words.mix((chain[last + 1] - chain[picks]) * words.powers(len(hashes) + 1, down=True)[picks])
-                short = (hashes & np.uint64(0x7FFFFFFF)).astype(np.int32)
-
-                # Compare with the first equal fingerprint of the block.
-                own += row
-                order = np.lexsort((number[picks], doc_key[own], rank[own], key))
-                heads = np.flatnonzero(np.concatenate([[True], key[order][1:] != key[order][:-1]])) if len(order) else order
-                head = np.empty_like(order)
-                head[order] = np.repeat(order[heads], np.diff(np.append(heads, len(order))))
-                found = (doc_key[own] != doc_key[own[head]]) | (number[picks] != number[picks[head]])
-                back = np.where(found, np.minimum(picks - low, (picks - low)[head]), 0)
-                ahead = np.where(found, np.minimum(high - last - 1, (high - last - 1)[head]), 0)
-                begin = number[picks] - _reach(short, picks, picks[head], back, -1)
-                end = number[last] + _reach(short, last, last[head], ahead, 1)
-                low, high = np.where(found, picks, low), np.where(found, last + 1, high)
-
-                source = pa.array(own)
+                _, first, times = np.unique(key, return_index=True, return_counts=True)
+                kind = np.full(len(key), _LATER, np.int8)
+                kind[first] = np.where(times > 1, _FIRST, _ONLY)
+                source = pa.array(text[picks] + row)
                 columns = [
                     pa.array(key.view(np.int64)), batch.column(0).take(source), batch.column(1).take(source),
-                    pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32)),
-                    _ranges(short, low, picks, True), _ranges(short, last + 1, high, False), pa.array(found),
+                    pa.array(number[picks].astype(np.int32)), pa.array(kind),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, _NAMES)
+                yield pa.RecordBatch.from_arrays(columns, ["print", "doc_key", "doc_id", "line", "kind"])
                 row += len(offsets) - 1
         words.release()
 
     return prints
 
 
-def _shared(ours: str, first: str) -> Column:
-    """How many leading elements two arrays have in common."""
-    differs = F.zip_with(ours, first, lambda a, b: F.coalesce(a != b, F.lit(True)))
-    place = F.array_position(differs, True).cast("int")
-    return F.when(place == 0, F.size(ours)).otherwise(place - 1)
-
-
-def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 10) -> DataFrame:
-    """Runs of lines that occur earlier, in order of document number, then place.
-
-    Returns ``doc_key`` (a hash of number and text), ``doc_id`` and the numbers of the run's
-    first and last line. Rows equal in number and text count as one document.
+def _with_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by fingerprint, those that are not the only place of theirs."""
+    held = None
+    for batch in batches:
+        if held is not None:
+            batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+        if not batch.num_rows:
+            continue
+        key = batch.column(0).to_numpy()
+        same = np.concatenate([[False], key[1:] == key[:-1]])
+        stays = same | np.append(same[1:], False) | (batch.column(4).to_numpy() != _ONLY)
+        # The last row waits for the next batch.
+        held = batch.slice(batch.num_rows - 1)
+        if stays[-1]:
+            held = held.set_column(4, "kind", pa.array([_FIRST], pa.int8()))
+        yield batch.slice(0, batch.num_rows - 1).filter(pa.array(stays[:-1])).select([0, 1, 2, 3])
+    if held is not None:
+        yield held.filter(pc.not_equal(held.column(4), _ONLY)).select([0, 1, 2, 3])
+
+
+def _outline(texts: pa.Array) -> pa.Array:
+    """Short hashes of each text's lines, and their numbers of words up to 255."""
+    hashes, counts = [], []
+    for data, offsets in words.blocks(texts):
+        text, _, found, size, _ = _lines(data, offsets)
+        edges = np.searchsorted(text, np.arange(len(offsets)))
+        short, size = _short(found), np.minimum(size, 255).astype(np.uint8)
+        hashes += [short[i:j].tobytes() for i, j in zip(edges[:-1], edges[1:], strict=True)]
+        counts += [size[i:j].tobytes() for i, j in zip(edges[:-1], edges[1:], strict=True)]
+    words.release()
+    return pa.StructArray.from_arrays([pa.array(hashes, pa.binary()), pa.array(counts, pa.binary())], ["hashes", "counts"])
+
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+
+
+def _span(total: np.ndarray, first: np.ndarray, window: int) -> np.ndarray:
+    """The line behind the last one of the fingerprints that start with ``first``."""
+    return np.searchsorted(total, total[first] + window)
+
+
+def _surroundings(window: int):
+    """For each fingerprint, the lines with ``window`` words before it, nearest first, and behind it."""
+
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints, before, after = [], [], []
+            for hashes, counts, places in zip(*batch.columns, strict=True):
+                hashes, total = np.frombuffer(hashes.as_buffer(), np.uint32), np.frombuffer(counts.as_buffer(), np.uint8)
+                total = np.concatenate([[0], np.cumsum(total, dtype=np.int64)])
+                first = places.values.field("line").to_numpy()
+                end = _span(total, first, window)
+                low, high = np.searchsorted(total, total[first] - window), np.searchsorted(total, total[end] + window)
+                prints.append(places.values.field("print"))
+                before += [hashes[a:b][::-1].tobytes() for a, b in zip(low, first, strict=True)]
+                after += [hashes[a:b].tobytes() for a, b in zip(end, high, strict=True)]
+            columns = [pa.chunked_array(prints, pa.int64()).combine_chunks(), pa.array(before, pa.binary()), pa.array(after, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["print", "before", "after"])
+
+    return surroundings
+
+
+def repeated_places(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 10) -> DataFrame:
+    """Fingerprints that occur earlier, in order of document number, then place.
+
+    Returns ``doc_key`` (a hash of number and text), ``line``, and the short hashes of the lines
+    around the first occurrence, ``before`` and ``after``. Rows equal in number and text count as
+    one document.
     """
-    rows = docs.select(
-        F.xxhash64(doc_id, text).alias("doc_key"), F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text")
-    )
-    prints = rows.mapInArrow(_prints(window), _PRINTS.format(id=rows.schema["doc_id"].dataType.simpleString()))
-    # Runs that are found already need no comparison and are spread evenly.
-    alone = F.when(F.col("found"), F.xxhash64("doc_key", "first", "print")).otherwise(F.col("print"))
-    order = Window.partitionBy("found", alone).orderBy("doc_id", "doc_key", "first").rowsBetween(Window.unboundedPreceding, 0)
-    first = F.first(F.struct("doc_key", "first", "before", "after")).over(order)
-    matched = prints.withColumn("origin", first).filter(
-        F.col("found") | (F.col("doc_key") != F.col("origin.doc_key")) | (F.col("first") != F.col("origin.first"))
-    )
-    more = lambda side: F.when(F.col("found"), 0).otherwise(_shared(side, f"origin.{side}"))
-    return matched.select(
-        "doc_key", "doc_id", (F.col("first") - more("before")).alias("first"), (F.col("last") + more("after")).alias("last")
-    )
-
-
-@F.arrow_udf(T.StringType())
-def _without(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
-    """Texts without the given runs of lines; texts without runs stay as they are."""
-    changed, kept = firsts.is_valid(), []
-    for text, first, last in zip(texts.filter(changed), firsts.filter(changed), lasts.filter(changed), strict=True):
-        data = np.frombuffer(text.as_py().encode(), np.uint8)
-        starts = np.append(_lines(data, np.array([0, len(data)]))[-1], len(data))
-        stays = np.ones(len(data), bool)
-        for a, b in zip(first.as_py(), last.as_py(), strict=True):
-            stays[starts[a] : starts[b + 1]] = False
-        kept.append(data[stays].tobytes().decode())
-    return pc.replace_with_mask(texts, changed, pa.array(kept, texts.type))
+    if not 0 < window < 256:
+        raise ValueError("a window has 1 to 255 words")
+    key = F.xxhash64(doc_id, text).alias("doc_key")
+    rows = docs.select(key, F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    prints = rows.mapInArrow(_prints(window), f"print long, doc_key long, doc_id {kind}, line int, kind byte")
+    # A very common fingerprint is sent to one task once for each block; its later places are spread.
+    dealt = prints.repartition(F.when(F.col("kind") == _LATER, F.xxhash64("doc_key", "line")).otherwise(F.col("print"))).sortWithinPartitions("print")
+    with small_batches(docs.sparkSession):
+        found = freeze(dealt.mapInArrow(_with_company, f"print long, doc_key long, doc_id {kind}, line int"), "prints")
+    place = F.struct("doc_id", "doc_key", "line")
+    firsts = found.groupBy("print").agg(F.min(place).alias("origin"), F.max(place).alias("end")).filter("origin < end")
+    firsts = freeze(firsts.select("print", "origin.doc_key", "origin.line"), "first-places")
+    asked = firsts.groupBy("doc_key").agg(F.collect_list(F.struct("print", "line")).alias("places"))
+    outline = F.arrow_udf(_outline, "hashes binary, counts binary")
+    outlines = rows.select("doc_key", outline("text").alias("o")).join(asked, "doc_key").dropDuplicates(["doc_key"])
+    around = outlines.select("o.hashes", "o.counts", "places").mapInArrow(_surroundings(window), "print long, before binary, after binary")
+    origin = firsts.select("print", F.col("doc_key").alias("first_key"), F.col("line").alias("first_line")).join(around, "print")
+    later = found.join(origin, "print").filter("doc_key <> first_key OR line <> first_line")
+    return later.select("doc_key", "line", "before", "after").distinct()
+
+
+def _reach(own: np.ndarray, first: bytes) -> int:
+    """How many leading elements of ``own`` agree with those of ``first``."""
+    other = np.frombuffer(first, np.uint32)
+    size = min(len(own), len(other))
+    differs = np.flatnonzero(own[:size] != other[:size])
+    return int(differs[0]) if len(differs) else size
+
+
+def _without(window: int):
+    """Texts without their repeated lines, and the number of runs taken out."""
+
+    def without(texts: pa.Array, places: pa.Array) -> pa.Array:
+        changed, kept, runs = places.is_valid(), [], []
+        for text, found in zip(texts.filter(changed), places.filter(changed), strict=True):
+            data = np.frombuffer(text.as_py().encode(), np.uint8)
+            _, _, hashes, counts, starts = _lines(data, np.array([0, len(data)]))
+            short, goes = _short(hashes), np.zeros(len(hashes) + 1, np.int64)
+            first = found.values.field("line").to_numpy()
+            end = _span(np.concatenate([[0], np.cumsum(counts)]), first, window)
+            before, after = (found.values.field(side).to_pylist() for side in ("before", "after"))
+            for a, b, lines_before, lines_after in zip(first, end, before, after, strict=True):
+                goes[a - _reach(short[:a][::-1], lines_before)] += 1
+                goes[b + _reach(short[b:], lines_after)] -= 1
+            gone = np.cumsum(goes[:-1]) > 0
+            runs.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
+            sizes = np.diff(np.append(starts, len(data)))
+            stays = np.concatenate([np.ones(len(data) - int(sizes.sum()), bool), np.repeat(~gone, sizes)])
+            kept.append(data[stays].tobytes().decode())
+        count = pc.replace_with_mask(pa.array(np.zeros(len(texts), np.int32)), changed, pa.array(runs, pa.int32()))
+        return pa.StructArray.from_arrays([pc.replace_with_mask(texts, changed, pa.array(kept, texts.type)), count], ["text", "runs"])
+
+    return F.arrow_udf(without, "text string, runs int")
 
 
 def drop_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 10) -> DataFrame:
@@ -188,13 +236,12 @@ def drop_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", w
     (in place of one of that name). All rows stay; null and empty texts stay as they are.
     """
     columns = [c for c in docs.columns if c.lower() != "runs_removed"]
-    runs = repeated_runs(docs, doc_id, text, window)
-    by_doc = runs.groupBy("doc_key").agg(F.collect_list("first").alias("_first"), F.collect_list("last").alias("_last"))
+    places = F.collect_list(F.struct("line", "before", "after")).alias("_places")
+    by_doc = repeated_places(docs, doc_id, text, window).groupBy("doc_key").agg(places)
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"), F.xxhash64(doc_id, text).alias("_key"))
     joined = keyed.join(by_doc, keyed["_key"] == by_doc["doc_key"], "left")
-    old = F.col("_row").getField(text)
-    new = _without(old, "_first", "_last")
-    return joined.select(
-        *[(new if c == text else F.col("_row").getField(c)).alias(c) for c in columns],
-        F.coalesce(F.size("_first"), F.lit(0)).alias("runs_removed"),
+    done = joined.select("_row", _without(window)(F.col("_row").getField(text), F.col("_places")).alias("_new"))
+    return done.select(
+        *[(F.col("_new.text") if c == text else F.col("_row").getField(c)).alias(c) for c in columns],
+        F.col("_new.runs").alias("runs_removed"),
     )
