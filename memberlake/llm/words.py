@@ -102,8 +102,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, from running sums of a polynomial over the bytes."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers(len(data) + 1, down=True)[starts])
+def sums(data: np.ndarray) -> np.ndarray:
+    """Running sums of a polynomial over the bytes, from which any stretch of them can be hashed."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(len(data)), out=total[1:])
+    return total
+
+
+def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, total: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit hash of each stretch of bytes; ``total`` saves time if ``sums(data)`` is known."""
+    total = sums(data) if total is None else total
+    return mix((total[ends] - total[starts]) * powers(len(data) + 1, down=True)[starts])

@@ -61,6 +61,6 @@ def test_layout_does_not_matter(spark, monkeypatch, files, rows):
 def test_repeated_rows_count_as_one_document(spark):
     text = " ".join(f"word{i}" for i in range(40))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id int, text string")
-    found = sorted((str(r["doc_id"]), r["runs_removed"]) for r in lines.drop_repeated(docs).collect())
+    found = sorted((str(r["doc_id"]), len(r["text"].split()), r["runs_removed"] > 0) for r in lines.drop_repeated(docs).collect())
     # Missing numbers come first in order, so that row keeps its text.
-    assert found == [("1", 1), ("1", 1), ("2", 1), ("None", 0)]
+    assert found == [("1", 0, True), ("1", 0, True), ("2", 0, True), ("None", 40, False)]
