@@ -218,8 +218,9 @@ def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", w
     edges = runs.select(F.col("head").alias("print")).union(runs.select("tail")).distinct()
     asked = found.filter("first").join(edges, "print").dropDuplicates(["print"]).groupBy("doc_key").agg(places)
     outline = F.arrow_udf(_outline, "hashes binary, counts binary")
-    outlines = rows.select("doc_key", outline("text").alias("o")).join(asked, "doc_key").dropDuplicates(["doc_key"])
-    around = outlines.select("o.hashes", "o.counts", "places").mapInArrow(_surroundings(window), "print long, before binary, after binary")
+    # Joining whole texts first costs some traffic, but only these few are then cut into lines again.
+    origins = rows.select("doc_key", "text").join(asked, "doc_key").dropDuplicates(["doc_key"])
+    around = origins.select(outline("text").alias("o"), "places").select("o.*", "places").mapInArrow(_surroundings(window), "print long, before binary, after binary")
     with small_batches(spark):
         around = freeze(around, "surroundings")
     before, after = around.select(F.col("print").alias("head"), "before"), around.select(F.col("print").alias("tail"), "after")
