@@ -5,11 +5,14 @@ window slides over each one, and its Shannon entropy is kept up to date from the
 character that enters and the one that leaves. A candidate is reported if a window's entropy
 reaches the threshold of its character class and no allow-list pattern matches it.
 
-All of it is built from Spark SQL functions. Places are code points, ends exclusive.
+All of it is built from Spark SQL functions. Places are code points, ends exclusive. The time taken
+grows in proportion to a text's length and its number of secrets: looking up a character by its
+place walks through the string, and adding to an array copies it, so both are done in short pieces.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -54,20 +57,52 @@ ALLOWED = (
 )
 
 
+# Items of an array that are worked on together, and characters of a text or a candidate.
+ITEMS, CHARACTERS, PIECE = 128, 4096, 64
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often ``body`` uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _running(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The state after each item, beginning with ``start``."""
+    none = F.slice(F.array(start), 1, 0)
+
+    def add(done: Column, item: Column) -> Column:
+        new = step(done["state"], item)
+        return _let(new, lambda state: F.struct(state.alias("state"), F.array_append(done["out"], state).alias("out")))
+
+    def part(done: Column, some: Column) -> Column:
+        inner = F.aggregate(some, F.struct(done["state"].alias("state"), none.alias("out")), add)
+        return _let(inner, lambda x: F.struct(x["state"].alias("state"), F.array_append(done["out"], x["out"]).alias("out")))
+
+    def parts(x: Column) -> Column:
+        last = F.floor(F.greatest(F.size(x) - 1, F.lit(0)) / ITEMS).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(x, i * ITEMS + 1, ITEMS))
+
+    begin = F.struct(start.alias("state"), F.slice(F.array(none), 1, 0).alias("out"))
+    return F.aggregate(_let(items, parts), begin, part, lambda done: F.flatten(done["out"]))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Places and texts of a pattern's matches, counted up from the pieces between them."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
 
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["value"])
-        span = F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
+    def placed(values: Column) -> Column:
+        sizes = F.zip_with(
+            values, F.slice(F.split(text, pattern, -1), 1, F.size(values)), lambda m, gap: F.struct(F.length(gap).alias("gap"), F.length(m).alias("size"))
+        )
+
+        def step(last: Column, item: Column) -> Column:
+            start = last["end"] + item["gap"]
+            return F.struct(start.alias("start"), (start + item["size"]).alias("end"))
 
-    pairs = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda m, g: F.struct(g.alias("gap"), m.alias("value")))
-    return F.aggregate(pairs, start, add, lambda state: state["spans"])
+        spans = _running(sizes, F.struct(F.lit(0).alias("start"), F.lit(0).alias("end")), step)
+        return F.zip_with(spans, values, lambda s, m: F.struct(s["start"].alias("start"), s["end"].alias("end"), m.alias("value")))
+
+    return _let(found, placed)
 
 
 def _none() -> Column:
@@ -89,7 +124,16 @@ def _weight(count: Column) -> Column:
 
 
 def highest_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits, of any ``window`` characters in a row."""
+    """The highest Shannon entropy, in bits, of any ``window`` characters in a row.
+
+    The value is cut into pieces that share all but one character of a window. 0 if it is shorter.
+    """
+    pieces = f"(?s)(?=(.{{{window},{PIECE + window - 1}}})).{{1,{PIECE}}}"
+    highest = F.array_max(F.transform(F.regexp_extract_all(value, F.lit(pieces), F.lit(1)), lambda piece: _highest(piece, window)))
+    return F.coalesce(highest, F.lit(0.0))
+
+
+def _highest(value: Column, window: int) -> Column:
     start = F.struct(F.lit(0.0).alias("weight"), F.lit(0.0).alias("top"))
 
     def slide(state: Column, at: Column) -> Column:
@@ -134,8 +178,22 @@ def secret_spans(text: str | Column) -> Column:
     known = F.concat(*known)
     random = F.filter(_matches(text, CANDIDATE), lambda m: _looks_random(m["value"]))
     random = F.when(text.rlike(CANDIDATE), _spans(random, len(FORMS), "random")).otherwise(_none())
-    apart = lambda new: ~F.exists(known, lambda old: (old["start"] < new["end"]) & (new["start"] < old["end"]))
-    return F.array_sort(F.concat(known, F.filter(random, apart)))
+    return _let(known, lambda old: F.when(F.size(old) == 0, random).otherwise(_let(random, lambda new: _merged(old, new))))
+
+
+def _merged(known: Column, random: Column) -> Column:
+    """All known spans, and the random ones that touch none of them, in order."""
+
+    def apart(spans: Column) -> Column:
+        is_known = lambda span: span["rank"] < len(FORMS)
+        # How far the known spans up to here reach, and where the next known one starts.
+        reach = _running(spans, F.lit(0), lambda far, span: F.when(is_known(span), F.greatest(far, span["end"])).otherwise(far))
+        ahead = _running(F.reverse(spans), F.lit(2**31 - 1), lambda next, span: F.when(is_known(span), span["start"]).otherwise(next))
+        marked = F.zip_with(spans, F.arrays_zip(reach.alias("reach"), F.reverse(ahead).alias("next")), lambda span, x: F.struct(span.alias("span"), x.alias("x")))
+        free = lambda m: is_known(m["span"]) | ((m["x"]["reach"] <= m["span"]["start"]) & (m["x"]["next"] >= m["span"]["end"]))
+        return F.transform(F.filter(marked, free), lambda m: m["span"])
+
+    return F.when(F.size(random) == 0, F.array_sort(known)).otherwise(_let(F.array_sort(F.concat(known, random)), apart))
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -147,15 +205,23 @@ def redact(docs: DataFrame, text: str = "text", mark: str = "[SECRET]") -> DataF
     """``docs`` with ``mark`` in place of every secret in ``text``, and their number in
     ``secrets_removed`` (in place of a column of that name). All rows and other columns stay."""
     found, old = find_secrets(docs.select(F.struct("*").alias("_row"), F.col(text).alias("_text")), "_text"), F.col("_text")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def cut(state: Column, span: Column) -> Column:
-        before = F.substring(old, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        new = F.when(span["start"] >= state["at"], F.concat(state["out"], before, F.lit(mark))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), new.alias("out"))
+    def clean(part: Column, i: Column) -> Column:
+        """A piece of the text without what spans cover there; a mark stands where a span starts."""
+        base = i * CHARACTERS
+        inside = F.filter("secrets", lambda s: (s["end"] > base) & (s["start"] < base + CHARACTERS))
+
+        def cut(state: Column, span: Column) -> Column:
+            start = span["start"] - base
+            before = F.substring(part, state["at"] + 1, F.greatest(start - state["at"], F.lit(0)))
+            new = F.when(start >= state["at"], F.concat(state["out"], before, F.lit(mark))).otherwise(state["out"])
+            return F.struct(F.greatest(state["at"], span["end"] - base).alias("at"), new.alias("out"))
+
+        begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+        return F.aggregate(inside, begin, cut, lambda state: F.concat(state["out"], F.substring(part, state["at"] + 1, F.lit(CHARACTERS))))
 
-    rest = lambda state: F.concat(state["out"], F.substring(old, state["at"] + 1, F.length(old)))
-    clean = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, cut, rest)).otherwise(old)
+    pieces = F.regexp_extract_all(old, F.lit(f"(?s).{{1,{CHARACTERS}}}"), F.lit(0))
+    clean = F.when(F.size("secrets") > 0, F.array_join(F.transform(pieces, clean), "")).otherwise(old)
     kept = [c for c in docs.columns if c.lower() != "secrets_removed"]
     columns = [(clean if c == text else F.col("_row").getField(c)).alias(c) for c in kept]
     return found.select(*columns, F.size("secrets").alias("secrets_removed"))

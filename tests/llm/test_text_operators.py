@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -195,3 +196,37 @@ def test_automaton_encodes_like_the_library(spark):
     for row in docs.select("text", "ids", bpe.decode("ids", path).alias("back")).collect():
         expected = tokenizer.encode(row["text"] or "", add_special_tokens=False).ids
         assert bytes(row["ids"]) == np.array(expected, "<u4").tobytes() and row["back"] == (row["text"] or "")
+
+
+def test_long_texts_with_many_secrets_take_seconds(spark):
+    # Made up for this test: lists of checksums and one long run of characters that keys are written in.
+    rng = random.Random(9)
+    sums = ["".join(rng.choices("0123456789abcdef", k=32)) for _ in range(30_000)]
+    texts = ["\n".join(f"{s}  file{i}" for i, s in enumerate(sums)), "".join(rng.choices("ghijklmnopBCDEFGHIJK0123456789", k=1_000_000))]
+    start = time.perf_counter()
+    rows = secrets.redact(_documents(spark, texts)).collect()
+    assert time.perf_counter() - start < 60
+    assert {r["doc_id"]: (r["text"], r["secrets_removed"]) for r in rows} == {
+        0: ("\n".join(f"[SECRET]  file{i}" for i in range(30_000)), 30_000), 1: ("[SECRET]", 1)
+    }
+
+
+def test_highest_entropy_of_long_strings(spark):
+    rng = random.Random(10)
+    values = ["".join(rng.choices("aaaaabcdefgh123", k=k)) for k in (0, 19, 20, 21, 63, 64, 65, 83, 84, 85, 200, 1000)]
+    for value, found in spark.createDataFrame([(v,) for v in values], "v string").select("v", secrets.highest_entropy(F.col("v"))).collect():
+        windows = [Counter(value[i : i + 20]) for i in range(len(value) - 19)]
+        expected = max((-sum(n / 20 * math.log2(n / 20) for n in w.values()) for w in windows), default=0)
+        assert found == pytest.approx(expected)
+
+
+def test_random_strings_beside_and_inside_known_forms(spark):
+    # Made up for this test: strings that look like keys, alone and as values of known forms.
+    key, hexes = "kJ8s9Dk2LmQ0xZ7vB3nT", "0123456789abcdef" * 2
+    text = f"{key} token={key} {hexes} {key} x{hexes}Zq9 {key}" + f" {key} secret: {key}" * 200
+    found = [(s["start"], s["end"], s["kind"]) for s in secrets.find_secrets(_documents(spark, [text])).first()["secrets"]]
+    known = [(m.start(), m.end(), "assign") for m in re.finditer(f"(token=|secret: ){key}", text)]
+    known += [(m.start(), m.end(), "hex") for m in re.finditer("[0-9a-f]{24,}", text)]
+    alone = [(m.start(), m.end(), "random") for m in re.finditer(key, text)]
+    alone = [a for a in alone if not any(k[0] < a[1] and a[0] < k[1] for k in known)]
+    assert found == sorted(known + alone)
