@@ -3,15 +3,13 @@
 Each stage reads the table that the stage before it wrote. All but the last return documents
 with the columns they came with; a text that changes gets a new ``n_chars``.
 
-Python workers hold whole batches of rows, and texts can be long. Every stage therefore writes its
-result itself, with batches of limited size, and leaves the session's settings as they were.
+Python workers hold whole batches of rows, and texts can be long, so ``run`` limits the size of
+batches until it is done. A stage that is called by itself limits it for the whole session, since its
+result is only worked out when it is read. No result depends on this size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import wraps
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,15 +23,8 @@ LEAST_CERTAIN = 0.4
 BATCH_BYTES = 4 << 20
 
 
-def _written(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
-    """``stage`` with its result written as a table below the checkpoint folder and read again."""
-
-    @wraps(stage)
-    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        with small_batches(spark, BATCH_BYTES):
-            return freeze(stage(spark, docs, sf_dir), stage.__name__.replace("_", "-"))
-
-    return run_stage
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def _resized(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -41,38 +32,37 @@ def _resized(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.withColumns(size).select(*columns) if size else docs.select(*columns)
 
 
-@_written
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in one of the labelled languages; texts without letters go."""
+    _small_batches(spark)
     found = language.identify(docs, language.fit(docs))
     return found.filter((F.col("lang_pred") != "und") & (F.col("lang_score") >= LEAST_CERTAIN)).select(*docs.columns)
 
 
-@_written
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out passages that occur earlier; documents of which nothing is left go."""
+    _small_batches(spark)
     found = lines.drop_repeated(docs)
     return _resized(found.filter((F.col("runs_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")), docs.columns)
 
 
-@_written
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, and one of rows that are equal."""
+    _small_batches(spark)
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     groups = simhash.near_duplicates(keyed, doc_id="_key", shingle=3, bits=3)
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_first"))
     return keyed.join(first, F.col("_key") == F.col("_first"), "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
-@_written
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark in place of every secret; all documents stay."""
     return _resized(secrets.redact(docs), docs.columns)
 
 
-@_written
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token sequences with every source in its share."""
+    _small_batches(spark)
     return packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
 
 
@@ -88,6 +78,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, sf_dir)
+    with small_batches(spark, BATCH_BYTES):
+        for name, stage in STAGES:
+            docs = freeze(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs

@@ -38,6 +38,12 @@ def set_modified(spark: SparkSession, path: str, milliseconds: int) -> None:
     fs.setTimes(place, milliseconds, -1)
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder when the application ends; only for those that it made itself."""
+    fs, place = _at(spark, path)
+    fs.deleteOnExit(place)
+
+
 def restore_table(spark: SparkSession, path: str) -> None:
     """Bring back a table whose replacement broke off after it had been put aside."""
     path = path.rstrip("/")

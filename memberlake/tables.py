@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from memberlake.sources import storage
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -45,9 +47,11 @@ def freeze(df: DataFrame, label: str = "frozen") -> DataFrame:
 
     This cuts the lineage: the result no longer depends on the tables it came from
     (which a load may be about to change) and is computed exactly once. A lost
-    executor re-reads the written files instead of recomputing the plan.
+    executor re-reads the written files instead of recomputing the plan. The table is
+    deleted when the application ends, so results to keep are written elsewhere.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
     df.write.parquet(path)
+    storage.delete_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
