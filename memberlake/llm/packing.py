@@ -36,7 +36,7 @@ BLOCK_TOKENS = 2_000_000
 # Shorter pieces are cut only at the end of a document or a sequence.
 SHORTEST_PIECE = 256
 # Encoded words that a worker keeps, and words that the general tokenizer gets at a time.
-KEPT, AT_ONCE = 300_000, 2_000
+KEPT, AT_ONCE = 150_000, 2_000
 
 MARKS = ",."
 LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[,.]?")
