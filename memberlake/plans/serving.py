@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlake.operators import reports
+from memberlake.operators import periods, reports
 from memberlake.plans import defaults as d
 from memberlake.plans.sql import age, parts
 from memberlake.tables import read_table
@@ -227,3 +227,37 @@ def visit_hour_profile(spark: SparkSession, tables: str) -> DataFrame:
 VISIT_HOUR_PROFILE_SQL = """
 SELECT CAST(hour(last_visit_time) AS INT) AS visit_hour, count(*) AS members FROM serving_members GROUP BY 1
 """
+
+
+def dashboard_period_answers(spark: SparkSession, tables: str) -> DataFrame:
+    """The dashboard's dated answers for every span of months that a user can pick."""
+    return periods.period_answers(_serving(spark, tables))
+
+
+def _top_of_span(source: str, value: str, place: int) -> str:
+    return f"""(SELECT {{}} FROM (
+        SELECT {value}, count(*) AS n, row_number() OVER (ORDER BY count(*) DESC, {value}) AS place
+        FROM {source} r WHERE r.month BETWEEN a.month AND b.month GROUP BY {value}) WHERE place = {place})"""
+
+
+def _top_columns(name: str, source: str, value: str, place: int) -> str:
+    top = _top_of_span(source, value, place)
+    return f"{top.format(value)} AS {name}, {top.format('n')} AS {name}_total"
+
+
+DASHBOARD_PERIOD_ANSWERS_SQL = f"""
+WITH visits AS (
+  SELECT *, CAST(date_trunc('month', last_visit_date) AS DATE) AS month FROM serving_members WHERE last_visit_date IS NOT NULL
+), consultants AS (SELECT month, consultant FROM visits WHERE consultant IS NOT NULL),
+activities AS (SELECT month, unnest({parts('modality')}) AS activity FROM visits WHERE modality IS NOT NULL),
+months AS (SELECT DISTINCT month FROM visits)
+SELECT a.month AS first_month, b.month AS last_month,
+  (SELECT count(*) FROM visits r WHERE r.month BETWEEN a.month AND b.month) AS members,
+  {_top_columns('top_consultant', 'consultants', 'consultant', 1)},
+  {_top_columns('top_modality', 'activities', 'activity', 1)},
+  {_top_columns('second_modality', 'activities', 'activity', 2)},
+  (SELECT member_id FROM visits r WHERE r.month BETWEEN a.month AND b.month
+   ORDER BY last_visit_date, member_id NULLS FIRST LIMIT 1) AS absent_member,
+  (SELECT min(last_visit_date) FROM visits r WHERE r.month BETWEEN a.month AND b.month) AS absent_since
+FROM months a JOIN months b ON a.month <= b.month
+"""
