@@ -10,13 +10,15 @@ retried load therefore skips whatever already landed.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlake.functions.dates import has_bad_date_text
 from memberlake.operators.cleanse import BadDateText, cleanse_members
+from memberlake.operators.commit import append_once, read_with_batch
 from memberlake.operators.quality import distinct_keys
 from memberlake.operators.ranking import with_row_number, with_running_sum
 from memberlake.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
@@ -96,16 +98,63 @@ def incremental_load_with_quarantine(
     """Append new members with valid dates; write new rows with bad date text, raw, to a quarantine.
 
     Every extracted row lands in exactly one of the two. Quarantined members stay
-    unknown to the warehouse, so later runs extract them again until fixed.
+    unknown to the warehouse, so later runs extract them again until fixed. The quarantine
+    is written last: if the append fails, a retry does not set the same rows aside twice.
     """
     warehouse = read_warehouse(spark, warehouse_path)
     flagged = _frozen(extract_new(source_raw, warehouse).withColumn("_bad", has_bad_date_text()))
-    flagged.where(F.col("_bad")).select(*RAW_COLUMNS).write.mode("append").parquet(quarantine_path)
     good = cleanse_members(flagged.where(~F.col("_bad")))
     good.write.mode("append").parquet(warehouse_path)
+    flagged.where(F.col("_bad")).select(*RAW_COLUMNS).write.mode("append").parquet(quarantine_path)
     return good
 
 
+def _bad_fields() -> dict[str, Column]:
+    """Whether the birth date and the status hold invalid date or time text."""
+    none = F.lit(None).cast("string")
+    return {"birth_date": has_bad_date_text(status=none), "last_status": has_bad_date_text(birth=none)}
+
+
+def with_corrections(raw: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Raw rows with their invalid date fields replaced by the latest correction for member and field.
+
+    ``corrections`` has columns ``correction_id, member_id, field, corrected_text``; the highest
+    number counts, even if its text is missing or invalid. Valid, missing and empty fields stay, and
+    so do fields of rows without a member code. A column ``_typed`` keeps the fields as they were.
+
+    Only rows with an invalid field are joined; the others, by far the most, are not shuffled.
+    """
+    fields = _bad_fields()
+    latest = [
+        F.max(F.when(F.col("field") == field, F.struct("correction_id", "corrected_text"))).alias(f"_{field}") for field in fields
+    ]
+    found = corrections.where(F.col(KEY).isNotNull() & F.col("field").isin(*fields)).groupBy(F.col(KEY).alias("_member")).agg(*latest)
+    typed = raw.withColumn("_typed", F.struct(*fields)).withColumn("_bad", fields["birth_date"] | fields["last_status"])
+    joined = typed.where("_bad").join(found, F.col(KEY) == F.col("_member"), "left")
+    patched = {
+        field: F.when(bad & F.col(f"_{field}").isNotNull(), F.col(f"_{field}.corrected_text")).otherwise(F.col(field))
+        for field, bad in fields.items()
+    }
+    columns = [*raw.columns, "_typed"]
+    return joined.withColumns(patched).select(*columns).unionByName(typed.where("NOT _bad").select(*columns))
+
+
+def load_corrected(
+    spark: SparkSession, source_raw: DataFrame, corrections: DataFrame, warehouse_path: str, quarantine_path: str
+) -> DataFrame:
+    """The strict daily load after invalid dates of new members were corrected.
+
+    Rows that stay invalid go to the quarantine as they were typed; all others pass through
+    ``incremental_load``, which finds nothing to object to. Returns the appended rows.
+    """
+    extracted = extract_new(source_raw, read_warehouse(spark, warehouse_path))
+    flagged = _frozen(with_corrections(extracted, corrections).withColumn("_bad", has_bad_date_text()))
+    loaded = incremental_load(spark, flagged.where("NOT _bad").select(*RAW_COLUMNS), warehouse_path)
+    typed = {field: F.col(f"_typed.{field}") for field in _bad_fields()}
+    flagged.where("_bad").withColumns(typed).select(*RAW_COLUMNS).write.mode("append").parquet(quarantine_path)
+    return loaded
+
+
 def read_serving(spark: SparkSession, serving_path: str) -> DataFrame:
     return read_parquet_or_empty(spark, serving_path, CLEAN_SCHEMA)
 
@@ -127,6 +176,25 @@ def backfill_next_batch(spark: SparkSession, archive: DataFrame, serving_path: s
     return batch
 
 
+def backfill_once(
+    spark: SparkSession, archive: DataFrame, serving_path: str, plan_path: str, n: int = 100, files: int = 4,
+    landed: Callable[[str], None] | None = None,
+) -> DataFrame:
+    """``backfill_next_batch``, safe to repeat after a failure.
+
+    ``plan_path`` belongs to one backfill: runs with the same path append the same batch, once. The
+    batch lands in up to ``files`` files, and ``landed`` is told of each. Returns the serving table
+    with a column ``appended``, true for the batch's rows.
+    """
+
+    def batch() -> DataFrame:
+        candidates = backfill_candidates(archive, read_serving(spark, serving_path))
+        return candidates.orderBy(*backfill_order()).limit(n).select(*CLEAN_COLUMNS).repartition(files)
+
+    name = append_once(spark, batch, serving_path, plan_path, landed)
+    return read_with_batch(spark, serving_path, CLEAN_SCHEMA, name)
+
+
 def reseed_snapshot(spark: SparkSession, archive: DataFrame, serving_path: str, n: int = 100) -> DataFrame:
     """Replace the serving table, rows and schema, with the first ``n`` archive rows by member code."""
     first = _frozen(archive.orderBy(*reseed_order()).limit(n).select(*CLEAN_COLUMNS))
@@ -311,6 +379,9 @@ __all__ = [
     "extract_new",
     "incremental_load",
     "incremental_load_with_quarantine",
+    "with_corrections",
+    "load_corrected",
+    "backfill_once",
     "backfill_candidates",
     "backfill_next_batch",
     "reseed_snapshot",

@@ -24,6 +24,7 @@ MEMBER_TABLES = [
     "member_archive",
     "serving_members",
     "audit_rules",
+    "date_corrections",
 ]
 
 
