@@ -13,7 +13,7 @@ from bisect import bisect_left
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from memberlake.functions.dates import has_bad_date_text
@@ -28,6 +28,9 @@ from memberlake.tables import freeze
 
 KEY = "member_id"
 
+# Members whose repeated rows are settled together when a backfill's batches are worked out.
+SEGMENT = 100_000
+
 def backfill_order() -> list:
     """Backfill order: oldest visit first (undated rows first), then member code, then row number."""
     return [
@@ -278,9 +281,11 @@ def backfill_schedule(archive: DataFrame, serving: DataFrame, n: int = 100) -> D
     in that same batch, and are skipped otherwise, and a skipped row takes no slot.
 
     First rows are always appended. A later row with ``n`` first rows or more since its
-    member's own is therefore always skipped. Only the closer ones depend on where a batch
-    ends; they are few, since two rows of a member rarely lie that close among all ranks, and
-    one walk in order settles them. The number of passes does not depend on the data.
+    member's own is therefore always skipped, and so is a member's ``n``-th later row. Only
+    the others depend on where a batch ends. Every batch starts with a first row, so the first
+    rows are cut into segments: each works out, for all ``n`` places at which a batch can
+    start in it, where the first batch of the next segment would start. Chaining these answers
+    gives the true starts, and then each segment settles its own later rows.
 
     Returns every archive column plus ``batch`` (1-based) for the appended rows.
     """
@@ -290,10 +295,11 @@ def backfill_schedule(archive: DataFrame, serving: DataFrame, n: int = 100) -> D
     tagged = ranked.join(first, KEY).withColumn("_one", (F.col("_r") == F.col("_f")).cast("int"))
     counted = _frozen(with_running_sum(tagged, [F.col("_r").asc()], "_one", "_g"))
     own = counted.where(F.col("_one") == 1).select(F.col(KEY).alias("_key"), F.col("_g").alias("_gf"))
-    later = counted.where(F.col("_one") == 0).select(KEY, "_r", "_f", "_g").join(own, F.col(KEY) == F.col("_key"))
-    close = later.where(F.col("_g") - F.col("_gf") + 1 < n).select("_r", "_f", "_g", "_gf")
-    taken = close.repartition(1).sortWithinPartitions("_r").mapInArrow(_same_batch(n), "_taken long")
-    kept = counted.join(_frozen(taken), F.col("_r") == F.col("_taken"), "left").where(
+    nearest = Window.partitionBy(KEY).orderBy("_r")
+    later = counted.where(F.col("_one") == 0).select(KEY, "_r", "_g", F.row_number().over(nearest).alias("_n")).where(F.col("_n") < n)
+    close = later.join(own, F.col(KEY) == F.col("_key")).where(F.col("_g") - F.col("_gf") + 1 < n).select("_r", "_g", "_gf")
+    taken = _same_batch(_frozen(close), counted.where(F.col("_one") == 1).count(), n)
+    kept = counted.join(taken, F.col("_r") == F.col("_taken"), "left").where(
         (F.col("_one") == 1) | F.col("_taken").isNotNull()
     )
     placed = with_running_sum(kept.withColumn("_slot", F.lit(1)), [F.col("_r").asc()], "_slot", "_s")
@@ -301,23 +307,57 @@ def backfill_schedule(archive: DataFrame, serving: DataFrame, n: int = 100) -> D
     return placed.withColumn("batch", batch).drop("_r", "_f", "_one", "_g", "_taken", "_slot", "_s")
 
 
-def _same_batch(n: int):
-    """Ranks of the later rows that fall in the batch of their member's first row.
+def _batch(firsts: list[int], own: list[int], start: int, n: int) -> list[int]:
+    """Positions of the later rows in the batch that begins with first row number ``start``.
 
-    Rows come in order of rank, with the number of first rows up to the row and up to its
-    member's first one; what else is appended are the later rows found so far.
+    For each later row in order, ``firsts`` has the number of first rows up to it, and ``own`` that
+    of its member's first row.
     """
-
-    def settle(batches):
-        taken: list[int] = []
-        for batch in batches:
-            start = len(taken)
-            for rank, first, before, before_first in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if (before_first - 1 + bisect_left(taken, first)) // n == (before + len(taken)) // n:
-                    taken.append(rank)
-            yield pa.RecordBatch.from_arrays([pa.array(taken[start:], pa.int64())], ["_taken"])
-
-    return settle
+    found, i = [], bisect_left(firsts, start)
+    while i < len(firsts) and firsts[i] - start + 1 + len(found) < n:
+        if own[i] >= start:
+            found.append(i)
+        i += 1
+    return found
+
+
+def _same_batch(close: DataFrame, firsts: int, n: int) -> DataFrame:
+    """Ranks (``_taken``) of the later rows that fall in the batch of their member's first row."""
+    size = max(SEGMENT, n)
+    # A batch that starts in a segment can hold members whose first rows are in the next one.
+    own = F.floor((F.col("_gf") - 1) / size)
+    near = (F.col("_gf") - 1) % size < n
+    segments = F.when(near & (own > 0), F.array(own - 1, own)).otherwise(F.array(own))
+    parts = close.select(F.explode(segments).alias("segment"), "_r", "_g", "_gf").groupBy("segment")
+
+    def rows_of(table: pa.Table) -> tuple[int, list[int], list[int], list[int]]:
+        table = table.sort_by("_r")
+        return table["segment"][0].as_py(), *(table[c].to_pylist() for c in ("_r", "_g", "_gf"))
+
+    def exits(table: pa.Table) -> pa.Table:
+        segment, _, before, mine = rows_of(table)
+        end, leaves = (segment + 1) * size, {}
+        for start in range(end, segment * size, -1):
+            following = start + n - len(_batch(before, mine, start, n))
+            leaves[start] = leaves[following] if following <= end else following - end - 1
+        return pa.table({"segment": [segment], "exits": [[leaves[segment * size + 1 + i] for i in range(n)]]})
+
+    known = {row["segment"]: row["exits"] for row in parts.applyInArrow(exits, "segment long, exits array<long>").collect()}
+    entries, place = {}, 0
+    for segment in range(-(-firsts // size)):
+        entries[segment] = place
+        place = known[segment][place] if segment in known else (place - size) % n
+
+    def settle(table: pa.Table) -> pa.Table:
+        segment, ranks, before, mine = rows_of(table)
+        start, taken = segment * size + 1 + entries[segment], []
+        while start <= (segment + 1) * size:
+            found = _batch(before, mine, start, n)
+            taken += [ranks[i] for i in found]
+            start += n - len(found)
+        return pa.table({"_taken": pa.array(taken, pa.int64())})
+
+    return _frozen(parts.applyInArrow(settle, "_taken long"))
 
 
 def backfill_until_complete(spark: SparkSession, archive: DataFrame, serving_path: str, n: int = 100) -> DataFrame:

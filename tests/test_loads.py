@@ -8,6 +8,7 @@ the rule the job implements.
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import types as T
@@ -227,3 +228,16 @@ def test_backfill_schedule_of_close_repeats(spark):
     expected = sorted(_replay_backfills(archive.collect(), set(), 6))
     got = load.backfill_schedule(archive, archive.limit(0), 6).collect()
     assert sorted((r["index"], r["batch"]) for r in got) == expected
+
+
+@pytest.mark.parametrize("n", [2, 5, 12])
+def test_backfill_schedule_over_many_segments(spark, monkeypatch, n):
+    monkeypatch.setattr(load, "SEGMENT", 10)
+    rng = random.Random(n)
+    # Made-up members, some of them with many rows on the same few days.
+    members = [rng.choice([1, 2, 3, rng.randrange(4, 150)]) for _ in range(400)]
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=rng.choice([m % 40, rng.randrange(40)])) for m in members]
+    rows = [(i, m, *[None] * 6, day, None) for i, (m, day) in enumerate(zip(members, days, strict=True))]
+    archive = spark.createDataFrame(rows, T.StructType([T.StructField("index", T.LongType()), *CLEAN_SCHEMA.fields]))
+    got = load.backfill_schedule(archive, archive.limit(0), n).collect()
+    assert sorted((r["index"], r["batch"]) for r in got) == sorted(_replay_backfills(archive.collect(), set(), n))
