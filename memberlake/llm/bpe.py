@@ -53,6 +53,7 @@ class Automaton:
         for token, number in added.items():
             self.labels[number] = token.encode()
         self.sizes = list(map(len, self.labels))
+        self.longest = max(self.sizes)
         self.born = {vocabulary[t]: -1 for t in vocabulary if len(t) == 1}
         self.parts: dict[int, tuple[int, int]] = {}
         self.closed: dict[tuple[int, int], int] = {}
@@ -102,7 +103,7 @@ class Automaton:
         while at < length:
             if len(choices) == len(found):
                 node, options = self.spelling, []
-                for b in word[at:]:
+                for b in word[at : at + self.longest]:
                     node = node.get(b)
                     if node is None:
                         break

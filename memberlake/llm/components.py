@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from memberlake.tables import freeze
 
 
-def _hang(links: DataFrame, largest: bool) -> DataFrame:
+# A node is looked up apart from the others if it has more than this part of all links. At most
+# twice as many nodes as its inverse can have that many, so that they always fit into a broadcast.
+HUB = 1 / 5000
+
+
+def _hang(links: DataFrame, largest: bool, total: int) -> DataFrame:
     """Hang each node's neighbours (those above it, or those below it and itself) on the
     smallest of its neighbours and itself."""
     if largest:
         links = links.union(links.select("low", "high"))
-    lowest = links.groupBy("high").agg(F.least("high", F.min("low")).alias("root"))
-    lowest = lowest.select(F.col("high").alias("node"), "root")
-    joined = links.join(lowest, links["high"] == lowest["node"])
+    lowest = links.groupBy("high").agg(F.least("high", F.min("low")).alias("root"), F.count("*").alias("links"))
+    lowest = lowest.select(F.col("high").alias("node"), "root", "links")
+    # The links of a large node stay where they are; only the others are brought together.
+    hubs, same = F.broadcast(lowest.filter(F.col("links") > total * HUB)), F.col("high") == F.col("node")
+    joined = links.join(hubs, same, "left_anti").join(lowest, same).union(links.join(hubs, same))
     if largest:
         joined = joined.filter("low > high")
         return joined.select(F.col("low").alias("high"), F.col("root").alias("low"))
@@ -37,4 +44,4 @@ def components(links: DataFrame) -> DataFrame:
         seen = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if seen == before or not seen[0]:
             return links.toDF("node", "component")
-        links, before = freeze(_hang(_hang(links, True), False).distinct(), "links"), seen
+        links, before = freeze(_hang(_hang(links, True, seen[0]), False, seen[0]).distinct(), "links"), seen

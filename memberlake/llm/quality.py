@@ -128,19 +128,39 @@ def _prepared(docs: DataFrame, text: str) -> DataFrame:
     return docs.withColumns({"_text": whole, "_hashes": word_hashes(whole)})
 
 
-def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", rows: int = 2000) -> list[Rule]:
-    """Rules in order of rejections per second on a sample of about ``rows`` texts."""
+def _seconds(rows: DataFrame, rejects: Column) -> float:
+    """Time of working out a condition on ``rows``; the first run only compiles it."""
+    job, times = rows.agg(F.count_if(rejects)), []
+    for _ in range(3):
+        start = time.perf_counter()
+        job.first()
+        times.append(time.perf_counter() - start)
+    return min(times[1:])
+
+
+def order_rules(
+    docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", rows: int = 2000, measures: tuple[str, ...] = ()
+) -> list[Rule]:
+    """Rules in order of rejections per second on a sample of about ``rows`` texts.
+
+    A rule's time is that of a job over the sample, less that of a job without a rule. ``measures``
+    are known beforehand and cost a rule nothing. Rules too fast to be told from an empty job count
+    as equally fast.
+    """
     share = min(1.0, rows / max(docs.count(), 1))
-    sample = freeze(_prepared(docs.select(F.col(text).alias("text")).sample(share, seed=5), "text"), "sample")
-    measures, rates = _Measures(F.col("_text"), F.col("_hashes"), ()), {}
+    sample = _prepared(docs.select(F.col(text).alias("text")).sample(share, seed=5), "text")
+    sample = freeze(_measured(sample, measures), "sample")
+    found, rates, empty = _Measures(F.col("_text"), F.col("_hashes"), measures), {}, _seconds(sample, F.col("_text").isNull())
     for rule in rules:
-        rejected = sample.agg(F.avg(rule.rejects(measures).cast("int")))
-        rejected.first()  # the first run also compiles the expression
-        start = time.perf_counter()
-        rates[rule.name] = (rejected.first()[0] or 0.0) / (time.perf_counter() - start)
+        rejected = sample.agg(F.avg(rule.rejects(found).cast("int"))).first()[0] or 0.0
+        rates[rule.name] = rejected / max(_seconds(sample, rule.rejects(found)) - empty, empty / 10)
     return sorted(rules, key=lambda rule: -rates[rule.name])
 
 
+def _measured(rows: DataFrame, measures: tuple[str, ...]) -> DataFrame:
+    return rows.withColumns({m: MEASURES[m](F.col("_text"), F.col("_hashes")).cast("long") for m in measures}) if measures else rows
+
+
 def judge(
     docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", measures: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -150,10 +170,8 @@ def judge(
     for every row, the others only as far as the cascade gets. Columns of ``docs`` with one of
     these names are replaced. A null text counts as empty.
     """
-    rows = _prepared(docs, text)
-    if measures:
-        rows = rows.withColumns({m: MEASURES[m](F.col("_text"), F.col("_hashes")).cast("long") for m in measures})
+    rows = _measured(_prepared(docs, text), measures)
     found, verdict = _Measures(F.col("_text"), F.col("_hashes"), measures), F.lit(True)
-    for rule in reversed(order_rules(docs, rules, text)):
+    for rule in reversed(order_rules(docs, rules, text, measures=measures)):
         verdict = F.when(rule.rejects(found), False).otherwise(verdict)
     return rows.withColumn("kept", verdict).drop("_text", "_hashes")

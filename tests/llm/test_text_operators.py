@@ -230,3 +230,15 @@ def test_random_strings_beside_and_inside_known_forms(spark):
     alone = [(m.start(), m.end(), "random") for m in re.finditer(key, text)]
     alone = [a for a in alone if not any(k[0] < a[1] and a[0] < k[1] for k in known)]
     assert found == sorted(known + alone)
+
+
+def test_costly_rules_come_after_cheap_ones(spark):
+    rng = random.Random(11)
+    docs = _documents(spark, [" ".join(rng.choices(["some", "words", "of", "a", "text"], k=rng.choice([5, 600]))) for _ in range(1500)])
+    short = lambda m: m["n_words"] < 20
+    # Both reject the same texts, but one of them also compares all runs of words.
+    costly = quality.Rule("costly", lambda m: (m["n_repeat_words"] >= 0) & short(m))
+    cheap = quality.Rule("cheap", short)
+    never = quality.Rule("never", lambda m: m["n_words"] < 0)
+    for rules in ((costly, never, cheap), (cheap, costly, never)):
+        assert [r.name for r in quality.order_rules(docs, rules)] == ["cheap", "costly", "never"]
