@@ -20,9 +20,13 @@ def _hang(links: DataFrame, largest: bool, total: int) -> DataFrame:
         links = links.union(links.select("low", "high"))
     lowest = links.groupBy("high").agg(F.least("high", F.min("low")).alias("root"), F.count("*").alias("links"))
     lowest = lowest.select(F.col("high").alias("node"), "root", "links")
-    # The links of a large node stay where they are; only the others are brought together.
-    hubs, same = F.broadcast(lowest.filter(F.col("links") > total * HUB)), F.col("high") == F.col("node")
-    joined = links.join(hubs, same, "left_anti").join(lowest, same).union(links.join(hubs, same))
+    same = F.col("high") == F.col("node")
+    if largest:
+        # The links of a large node stay where they are; only the others are brought together.
+        hubs = F.broadcast(lowest.filter(F.col("links") > total * HUB))
+        joined = links.join(hubs, same, "left_anti").join(lowest, same).union(links.join(hubs, same))
+    else:  # no node has many links to smaller ones once the first step has hung them on the smallest
+        joined = links.join(lowest, same)
     if largest:
         joined = joined.filter("low > high")
         return joined.select(F.col("low").alias("high"), F.col("root").alias("low"))

@@ -272,7 +272,9 @@ def drop_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", w
     )
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"), F.xxhash64(doc_id, text).alias("_key"))
     joined = keyed.join(found, keyed["_key"] == found["doc_key"], "left")
-    new = F.arrow_udf(_without, "string")(F.col("_row").getField(text), F.col("_runs"))
+    # Otherwise a later filter on the text would have it worked out twice.
+    once = F.arrow_udf(_without, "string").asNondeterministic()
+    new = once(F.col("_row").getField(text), F.col("_runs"))
     return joined.select(
         *[(new if c == text else F.col("_row").getField(c)).alias(c) for c in columns],
         F.coalesce(F.size("_runs"), F.lit(0)).alias("runs_removed"),
