@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberlake.functions.dates import parse_day_first_date, status_date_text
@@ -45,6 +45,13 @@ def master_record(raw: list[DataFrame], clean: list[DataFrame]) -> DataFrame:
     return found.select(KEY, *[F.col(f"{c}.value").alias(c) for c in settled], "visit.*").select(*CLEAN_COLUMNS)
 
 
+def _visit_days(raw: list[DataFrame], clean: list[DataFrame]) -> DataFrame:
+    """Member code and day of every known visit, as often as tables hold it."""
+    visits = [t.select(KEY, parse_day_first_date(status_date_text("last_status")).alias("day")) for t in raw]
+    visits += [t.select(KEY, F.col("last_visit_date").alias("day")) for t in clean]
+    return reduce(DataFrame.unionByName, visits).where(F.col(KEY).isNotNull() & F.col("day").isNotNull())
+
+
 def visit_history(raw: list[DataFrame], clean: list[DataFrame], min_days: int = 180) -> DataFrame:
     """Per member: number of known visit days, the first and last, and the gaps between them.
 
@@ -52,10 +59,7 @@ def visit_history(raw: list[DataFrame], clean: list[DataFrame], min_days: int =
     days. A day counts once, however many rows and tables hold it. The set of days is built up on
     each partition and has at most one element for each day of the calendar.
     """
-    visits = [t.select(KEY, parse_day_first_date(status_date_text("last_status")).alias("day")) for t in raw]
-    visits += [t.select(KEY, F.col("last_visit_date").alias("day")) for t in clean]
-    rows = reduce(DataFrame.unionByName, visits).where(F.col(KEY).isNotNull() & F.col("day").isNotNull())
-    days = rows.groupBy(KEY).agg(F.array_sort(F.collect_set("day")).alias("days"))
+    days = _visit_days(raw, clean).groupBy(KEY).agg(F.array_sort(F.collect_set("day")).alias("days"))
     later = F.slice("days", 2, F.greatest(F.size("days") - 1, F.lit(0)))
     gaps = days.withColumn("gaps", F.zip_with(later, F.slice("days", 1, F.size(later)), lambda b, a: F.datediff(b, a)))
     return gaps.select(
@@ -66,3 +70,22 @@ def visit_history(raw: list[DataFrame], clean: list[DataFrame], min_days: int =
         F.array_max("gaps").alias("longest_gap_days"),
         F.size(F.filter("gaps", lambda gap: gap >= min_days)).cast("bigint").alias("returns"),
     )
+
+
+def retention_by_cohort(raw: list[DataFrame], clean: list[DataFrame]) -> DataFrame:
+    """Members by month of their first visit, and how many of them came in each later month or after it.
+
+    Every month with a visit of any member has a row from the cohort's own month on, also when nobody
+    of the cohort is left. Members are counted by first and last month first; what is joined
+    afterwards has at most one row for each pair of months of the calendar.
+    """
+    days = _visit_days(raw, clean)
+    spans = days.groupBy(KEY).agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    left = spans.groupBy(F.trunc("first", "month").alias("cohort_month"), F.trunc("last", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("leaving")
+    )
+    cohorts = left.groupBy("cohort_month").agg(F.sum("leaving").alias("members"))
+    months = days.select(F.trunc("day", "month").alias("month")).distinct()
+    rows = cohorts.join(months, F.col("month") >= F.col("cohort_month")).join(left, ["cohort_month", "month"], "left")
+    onwards = Window.partitionBy("cohort_month").orderBy(F.col("month").desc())
+    return rows.select("cohort_month", "month", "members", F.coalesce(F.sum("leaving").over(onwards), F.lit(0)).alias("remaining"))

@@ -51,20 +51,37 @@ def member_visit_history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 _STATUS_DAY = dmy_date(status_date("last_status"))
-MEMBER_VISIT_HISTORY_SQL = f"""
-WITH days AS (
+_DAYS = f"""days AS (
   SELECT DISTINCT member_id, day FROM (
     SELECT member_id, {_STATUS_DAY} AS day FROM member_source UNION ALL SELECT member_id, {_STATUS_DAY} FROM member_drops
     UNION ALL SELECT member_id, last_visit_date FROM warehouse_members
     UNION ALL SELECT member_id, last_visit_date FROM member_archive)
-  WHERE member_id IS NOT NULL AND day IS NOT NULL
-), gaps AS (SELECT *, day - lag(day) OVER (PARTITION BY member_id ORDER BY day) AS gap FROM days)
+  WHERE member_id IS NOT NULL AND day IS NOT NULL)"""
+MEMBER_VISIT_HISTORY_SQL = f"""
+WITH {_DAYS}, gaps AS (SELECT *, day - lag(day) OVER (PARTITION BY member_id ORDER BY day) AS gap FROM days)
 SELECT member_id, count(*) AS visits, min(day) AS first_visit, max(day) AS last_visit,
   max(gap)::INTEGER AS longest_gap_days, count(*) FILTER (gap >= 180) AS returns
 FROM gaps GROUP BY member_id
 """
 
 
+def retention_by_cohort(spark: SparkSession, tables: str) -> DataFrame:
+    """Per month of first known visit, how many members were still seen in each later month."""
+    raw = [read_source(spark, tables), read_table(spark, tables, "member_drops")]
+    return histories.retention_by_cohort(raw, [read_warehouse(spark, tables), read_table(spark, tables, "member_archive")])
+
+
+RETENTION_BY_COHORT_SQL = f"""
+WITH {_DAYS}, spans AS (
+  SELECT date_trunc('month', min(day))::DATE AS cohort_month, date_trunc('month', max(day))::DATE AS last_month
+  FROM days GROUP BY member_id)
+SELECT cohort_month, month, (SELECT count(*) FROM spans s WHERE s.cohort_month = c.cohort_month) AS members,
+  (SELECT count(*) FROM spans s WHERE s.cohort_month = c.cohort_month AND s.last_month >= month) AS remaining
+FROM (SELECT DISTINCT cohort_month FROM spans) c
+JOIN (SELECT DISTINCT date_trunc('month', day)::DATE AS month FROM days) ON month >= cohort_month
+"""
+
+
 def instructor_balance_plan(spark: SparkSession, tables: str) -> DataFrame:
     """A proposed instructor for every archive row without one, with loads kept even."""
     return assign.balance_instructors(read_table(spark, tables, "member_archive"))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from memberlake.operators import quality
+from memberlake.operators import key_index, quality, spelling
 from memberlake.operators.cleanse import cleanse_members, date_violations
 from memberlake.operators.load import extract_new
 from memberlake.plans.sql import CLEANSE_SELECT, bad, dmy_date, hm_time, status_date, status_time
 from memberlake.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from memberlake.sources.files import read_parquet_or_empty
-from memberlake.tables import read_table, table_path
+from memberlake.tables import read_table, scratch_path, table_path
 
 
 def read_source(spark: SparkSession, tables: str) -> DataFrame:
@@ -42,6 +42,21 @@ WHERE NOT EXISTS (SELECT 1 FROM warehouse_members w WHERE w.member_id = s.member
 """
 
 
+def warehouse_key_index(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw rows of new members, found with an index of the warehouse's codes instead of a shuffle of them."""
+    index = scratch_path(spark, "key-index")
+    key_index.refresh(spark, table_path(tables, "warehouse_members"), index)
+    return key_index.extract_new_indexed(spark, read_source(spark, tables), index)
+
+
+WAREHOUSE_KEY_INDEX_SQL = ETL_EXTRACT_NEW_SQL
+
+
+def misspelt_value_recodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Suggested recodes: typed values one typing error away from a more common value of their column."""
+    return spelling.misspelt_values(read_source(spark, tables), ["consultant", "instructor", "modality", "referral"])
+
+
 def cleanse_date_violations(spark: SparkSession, tables: str) -> DataFrame:
     """Every raw date or time text that strict day-first parsing rejects."""
     return date_violations(read_source(spark, tables))

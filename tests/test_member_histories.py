@@ -18,6 +18,7 @@ from memberlake.tables import read_table
 CASES = {
     "member_visit_history": (members.member_visit_history, members.MEMBER_VISIT_HISTORY_SQL),
     "dashboard_period_answers": (serving.dashboard_period_answers, serving.DASHBOARD_PERIOD_ANSWERS_SQL),
+    "retention_by_cohort": (members.retention_by_cohort, members.RETENTION_BY_COHORT_SQL),
     "member_master_record": (members.member_master_record, members.MEMBER_MASTER_RECORD_SQL),
 }
 
@@ -34,7 +35,7 @@ def test_order_and_repeats_do_not_matter(spark, odd_dir):
     names = ["member_source", "member_drops", "warehouse_members", "member_archive"]
     once = [read_table(spark, odd_dir, n) for n in names]
     twice = [t.union(t).orderBy(F.rand(3)) for t in once]
-    for job in (histories.master_record, histories.visit_history):
+    for job in (histories.master_record, histories.visit_history, histories.retention_by_cohort):
         assert spark_rows(job(once[:2], once[2:])) == spark_rows(job(twice[:2], twice[2:]))
 
 
