@@ -15,7 +15,7 @@ def _is_missing_path(err: AnalysisException) -> bool:
     return cls == "PATH_NOT_FOUND" or "Path does not exist" in str(err)
 
 
-def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a Parquet table, or an empty one with ``schema`` when the path does not exist.
 
     Only a missing path counts as empty; any other failure propagates, since treating

@@ -25,6 +25,8 @@ checkpoint records which files each batch owns, so a restart neither repeats nor
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -215,14 +217,26 @@ def ingest_drops(
     max_files_per_trigger: int | None = None,
     max_bytes_per_trigger: int | None = None,
 ) -> None:
-    """Process every drop file available now, adding new members to the warehouse, then stop.
+    """Process every drop file available now, adding new members to the warehouse, then stop."""
+    process_drops(spark, drop_root, DropIngest(warehouse_path, target), checkpoint, max_files_per_trigger, max_bytes_per_trigger)
+
+
+def process_drops(
+    spark: SparkSession,
+    drop_root: str,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
+) -> None:
+    """Hand every drop file available now to ``handle``, one micro-batch after the other, then stop.
 
     ``checkpoint`` keeps the stream's progress; running again with the same
     checkpoint resumes after the last completed batch and picks up new files only.
     """
     query = (
         drop_stream(spark, drop_root, max_files_per_trigger, max_bytes_per_trigger)
-        .writeStream.foreachBatch(DropIngest(warehouse_path, target))
+        .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
