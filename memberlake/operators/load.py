@@ -45,16 +45,20 @@ def reseed_order() -> list:
     return [F.col("member_id").asc_nulls_first(), F.col("index").asc()]
 
 
-def new_rows(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
+def new_rows(source: DataFrame, target: DataFrame, key: str = KEY, few: bool = False) -> DataFrame:
     """Rows of ``source`` whose key equals no non-null key of ``target``.
 
     Null keys match nothing and always pass; repeated new keys pass as often as they
     occur. Null-key rows bypass the join, so however many there are they are never
-    shuffled into the one partition that a null key hashes to. The target is reduced
-    to its distinct keys first; adaptive execution broadcasts them only when their
-    measured size allows, otherwise it sort-merges.
+    shuffled into the one partition that a null key hashes to.
+
+    The target is reduced to its distinct keys first. Each task holds only its own share of them:
+    Spark would judge by the size of the compressed files and send millions of keys to every task.
+    ``few`` tells that the target is small whatever the size of the source, so that its keys are
+    sent to the source's rows instead.
     """
-    keyed = source.where(F.col(key).isNotNull()).join(distinct_keys(target, key), key, "left_anti")
+    keys = distinct_keys(target, key).hint("broadcast" if few else "shuffle_hash")
+    keyed = source.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
     return keyed.unionByName(source.where(F.col(key).isNull()))
 
 
@@ -118,28 +122,41 @@ def _bad_fields() -> dict[str, Column]:
     return {"birth_date": has_bad_date_text(status=none), "last_status": has_bad_date_text(birth=none)}
 
 
-def with_corrections(raw: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Raw rows with their invalid date fields replaced by the latest correction for member and field.
+def _checked(raw: DataFrame) -> DataFrame:
+    """Raw rows with a column ``_bad_<field>`` for each date field: whether its text is invalid."""
+    return raw.withColumns({f"_bad_{field}": bad for field, bad in _bad_fields().items()})
 
-    ``corrections`` has columns ``correction_id, member_id, field, corrected_text``; the highest
-    number counts, even if its text is missing or invalid. Valid, missing and empty fields stay, and
-    so do fields of rows without a member code. A column ``_typed`` keeps the fields as they were.
 
-    Only rows with an invalid field are joined; the others, by far the most, are not shuffled.
-    """
-    fields = _bad_fields()
+def _corrected(checked: DataFrame, corrections: DataFrame) -> DataFrame:
+    """``with_corrections`` for rows that ``_checked`` has looked at."""
+    fields = list(_bad_fields())
     latest = [
         F.max(F.when(F.col("field") == field, F.struct("correction_id", "corrected_text"))).alias(f"_{field}") for field in fields
     ]
     found = corrections.where(F.col(KEY).isNotNull() & F.col("field").isin(*fields)).groupBy(F.col(KEY).alias("_member")).agg(*latest)
-    typed = raw.withColumn("_typed", F.struct(*fields)).withColumn("_bad", fields["birth_date"] | fields["last_status"])
-    joined = typed.where("_bad").join(found, F.col(KEY) == F.col("_member"), "left")
+    typed = checked.withColumn("_typed", F.struct(*fields))
+    bad = F.col("_bad_birth_date") | F.col("_bad_last_status")
+    joined = typed.where(bad).join(found, F.col(KEY) == F.col("_member"), "left")
     patched = {
-        field: F.when(bad & F.col(f"_{field}").isNotNull(), F.col(f"_{field}.corrected_text")).otherwise(F.col(field))
-        for field, bad in fields.items()
+        field: F.when(F.col(f"_bad_{field}") & F.col(f"_{field}").isNotNull(), F.col(f"_{field}.corrected_text")).otherwise(F.col(field))
+        for field in fields
     }
-    columns = [*raw.columns, "_typed"]
-    return joined.withColumns(patched).select(*columns).unionByName(typed.where("NOT _bad").select(*columns))
+    columns = [c for c in typed.columns if not c.startswith("_bad_")]
+    fixed = joined.withColumns(patched).select(*columns).withColumn("_bad", has_bad_date_text())
+    return fixed.unionByName(typed.where(~bad).select(*columns, F.lit(False).alias("_bad")))
+
+
+def with_corrections(raw: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Raw rows with their invalid date fields replaced by the latest correction for member and field.
+
+    ``corrections`` has columns ``correction_id, member_id, field, corrected_text``; the highest
+    number counts, even if its text is missing or invalid. Valid, missing and empty fields stay, and
+    so do fields of rows without a member code. A column ``_typed`` keeps the fields as they were, and
+    ``_bad`` tells whether one is invalid still.
+
+    Only rows with an invalid field are joined; the others, by far the most, are not shuffled.
+    """
+    return _corrected(_checked(raw), corrections)
 
 
 def load_corrected(
@@ -150,8 +167,9 @@ def load_corrected(
     Rows that stay invalid go to the quarantine as they were typed; all others pass through
     ``incremental_load``, which finds nothing to object to. Returns the appended rows.
     """
-    extracted = extract_new(source_raw, read_warehouse(spark, warehouse_path))
-    flagged = _frozen(with_corrections(extracted, corrections).withColumn("_bad", has_bad_date_text()))
+    checked = _frozen(_checked(extract_new(source_raw, read_warehouse(spark, warehouse_path))))
+    # Written once more: an anti-join with the warehouse would be done for corrected and other rows apart.
+    flagged = _frozen(_corrected(checked, corrections))
     loaded = incremental_load(spark, flagged.where("NOT _bad").select(*RAW_COLUMNS), warehouse_path)
     typed = {field: F.col(f"_typed.{field}") for field in _bad_fields()}
     flagged.where("_bad").withColumns(typed).select(*RAW_COLUMNS).write.mode("append").parquet(quarantine_path)
@@ -162,9 +180,9 @@ def read_serving(spark: SparkSession, serving_path: str) -> DataFrame:
     return read_parquet_or_empty(spark, serving_path, CLEAN_SCHEMA)
 
 
-def backfill_candidates(archive: DataFrame, serving: DataFrame) -> DataFrame:
-    """Archive rows whose member code is in no served row (null codes always qualify)."""
-    return new_rows(archive, serving.select(KEY))
+def backfill_candidates(archive: DataFrame, serving: DataFrame, few: bool = False) -> DataFrame:
+    """Archive rows whose member code is in no served row (null codes always qualify); ``few`` as in ``new_rows``."""
+    return new_rows(archive, serving.select(KEY), few=few)
 
 
 def backfill_next_batch(spark: SparkSession, archive: DataFrame, serving_path: str, n: int = 100) -> DataFrame:
@@ -213,7 +231,7 @@ def _backfills_on_pool(pool: DataFrame, served: DataFrame, steps: int, n: int) -
     """
     batches = []
     for _ in range(steps):
-        batch = _frozen(backfill_candidates(pool, served).orderBy(*backfill_order()).limit(n))
+        batch = _frozen(backfill_candidates(pool, served, few=True).orderBy(*backfill_order()).limit(n))
         batches.append(batch)
         served = served.unionByName(batch.select(KEY))
     return batches
@@ -251,7 +269,7 @@ def replay_arrivals(
     rerun before anything is appended. Each step's rows are then appended in turn.
     """
     first = reseed_snapshot(spark, archive, serving_path, n)
-    candidates = backfill_candidates(archive, first.select(KEY))
+    candidates = backfill_candidates(archive, first.select(KEY), few=True)
     size = pool_rows or 2 * steps * n
     while True:
         pool = _frozen(candidates.orderBy(*backfill_order()).limit(size))

@@ -41,6 +41,16 @@ def _warehouse_with(spark, member_ids):
     return path
 
 
+def test_each_task_holds_only_its_share_of_the_known_members(spark):
+    known = spark.read.parquet(_warehouse_with(spark, [2, 4, None]))
+    new = load.new_rows(_raw(spark, CLEAN_RAW), known)
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+    few = load.new_rows(_raw(spark, CLEAN_RAW), known, few=True)
+    assert sorted(map(str, new.collect())) == sorted(map(str, few.collect()))
+    assert sorted(r["member_id"] or 0 for r in new.collect()) == [0, 1, 3]
+
+
 def test_incremental_load_appends_new_members_once(spark):
     path = _warehouse_with(spark, [4, None])
     appended = load.incremental_load(spark, _raw(spark, CLEAN_RAW), path)
