@@ -103,7 +103,7 @@ def drop_stream(
     rows = reader.csv(f"{drop_root.rstrip('/')}/{DROP_GLOB}")
     return rows.select(
         *RAW_COLUMNS,
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+/[^/]+)$", 1).alias("drop_file"),
+        F.substring_index("_metadata.file_path", "/", -3).alias("drop_file"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
     )
 

@@ -138,3 +138,11 @@ def test_old_files_are_ingested_and_members_reach_the_warehouse(spark, warehouse
     assert loaded == [1, 101, 102, 103, 201]
     ingest.DropIngest(warehouse, target)(spark.createDataFrame([], ingest.CLASSIFIED_SCHEMA), 1)
     assert spark.read.parquet(warehouse).count() == len(loaded)
+
+
+def test_file_names_are_cut_without_a_search(spark):
+    # A pattern anchored at the end is tried from every character of the path, for every row.
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_drops(root, FILES)
+    plan = ingest.drop_stream(spark, root)._jdf.queryExecution().analyzed().toString()
+    assert "substring_index" in plan and "regexp" not in plan
