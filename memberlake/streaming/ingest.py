@@ -57,6 +57,8 @@ DROP_GLOB = "inbox/*/*.csv"
 CSV_NULL_MARKER = "\u0001"
 
 OUTCOME = "outcome"
+# Whether a drop row holds no invalid date text.
+VALID = "_valid"
 
 # One row per drop row: the raw record, its file and arrival, the batch and the outcome.
 CLASSIFIED_SCHEMA = T.StructType(
@@ -108,6 +110,11 @@ def drop_stream(
     )
 
 
+def with_date_check(drops: DataFrame) -> DataFrame:
+    """Drop rows with a column ``_valid``: whether they hold no invalid date text."""
+    return drops.withColumn(VALID, ~has_bad_date_text())
+
+
 def classify_increment(drops: DataFrame, known_keys: DataFrame) -> DataFrame:
     """Tag each drop row ``appended``, ``quarantined`` or ``known`` (column ``outcome``).
 
@@ -118,18 +125,18 @@ def classify_increment(drops: DataFrame, known_keys: DataFrame) -> DataFrame:
     files are quarantined (they are all invalid), and its rows in later files are
     known. Null codes are always new and take no part in the joins, which would send them all
     to one task. Both steps are a partial aggregate and joins on the member code, so no
-    member's rows are gathered in one place.
+    member's rows are gathered in one place. A column ``_valid`` of ``drops`` is taken as it is;
+    without one, the dates are checked here, in each branch of the plan.
     """
-    valid = ~has_bad_date_text()
-    new_outcome = F.when(F.col("_valid"), F.lit(APPENDED)).otherwise(F.lit(QUARANTINED))
-    nameless = drops.where(F.col(KEY).isNull()).withColumn("_valid", valid)
+    if VALID not in drops.columns:
+        drops = with_date_check(drops)
+    new_outcome = F.when(F.col(VALID), F.lit(APPENDED)).otherwise(F.lit(QUARANTINED))
+    nameless = drops.where(F.col(KEY).isNull())
     drops = drops.where(F.col(KEY).isNotNull())
     order = F.struct(F.col("arrived_at"), F.col("drop_file"))
-    tagged = drops.withColumn("_valid", valid).join(
-        known_keys.select(KEY, F.lit(True).alias("_known")), KEY, "left"
-    )
+    tagged = drops.join(known_keys.select(KEY, F.lit(True).alias("_known")), KEY, "left")
     first_valid = (
-        tagged.where(F.col("_known").isNull() & F.col("_valid"))
+        tagged.where(F.col("_known").isNull() & F.col(VALID))
         .groupBy(KEY)
         .agg(F.min(order).alias("_first"))
     )
@@ -140,8 +147,8 @@ def classify_increment(drops: DataFrame, known_keys: DataFrame) -> DataFrame:
         .when(order == F.col("_first"), new_outcome)
         .otherwise(F.lit(KNOWN))
     )
-    keyed = with_first.withColumn(OUTCOME, outcome).drop("_valid", "_known", "_first")
-    return keyed.unionByName(nameless.withColumn(OUTCOME, new_outcome).drop("_valid"))
+    keyed = with_first.withColumn(OUTCOME, outcome).drop(VALID, "_known", "_first")
+    return keyed.unionByName(nameless.withColumn(OUTCOME, new_outcome).drop(VALID))
 
 
 def file_counts(classified: DataFrame) -> DataFrame:
@@ -189,8 +196,8 @@ class DropIngest:
     def classify(self, batch: DataFrame, batch_id: int, ready: str) -> None:
         """Write the batch's rows by outcome, then its new members, cleansed, to ``ready``."""
         spark = batch.sparkSession
-        # The batch is read by several branches of the plan; keep one parsed copy.
-        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # The batch is read by several branches of the plan; keep one parsed copy, its dates checked.
+        rows = with_date_check(batch).persist(StorageLevel.MEMORY_AND_DISK)
         path = f"{self.target}/classified/{BATCH}={batch_id}"
         try:
             known = self.known_keys(spark, distinct_keys(rows, KEY))

@@ -146,3 +146,19 @@ def test_file_names_are_cut_without_a_search(spark):
     write_drops(root, FILES)
     plan = ingest.drop_stream(spark, root)._jdf.queryExecution().analyzed().toString()
     assert "substring_index" in plan and "regexp" not in plan
+
+
+def test_dates_of_a_batch_are_checked_once(spark, warehouse, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_drops(root, FILES)
+    seen, classify = [], ingest.classify_increment
+
+    def watched(rows, known):
+        seen.append(ingest.VALID in rows.columns and rows.storageLevel.useMemory)
+        return classify(rows, known)
+
+    monkeypatch.setattr(ingest, "classify_increment", watched)
+    target = scratch_path(spark, "target")
+    ingest.ingest_drops(spark, root, warehouse, target, scratch_path(spark, "checkpoint"))
+    assert seen and all(seen)
+    assert _counts(spark, target) == EXPECTED_COUNTS
