@@ -33,9 +33,22 @@ def move(spark: SparkSession, old: str, new: str) -> None:
         raise OSError(f"could not rename {old} to {new}")
 
 
-def set_modified(spark: SparkSession, path: str, milliseconds: int) -> None:
-    fs, place = _at(spark, path)
-    fs.setTimes(place, milliseconds, -1)
+def move_dated(spark: SparkSession, files: list[tuple[str, str, int]]) -> None:
+    """Rename files of one file system, each given as old path, new path and new modification time.
+
+    The file system is looked up once, which takes far longer than to rename a file.
+    """
+    if not files:
+        return
+    fs, _ = _at(spark, files[0][1])
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    for folder in {new.rpartition("/")[0] for _, new, _ in files}:
+        fs.mkdirs(path(folder))
+    for old, new, milliseconds in files:
+        target = path(new)
+        if not fs.rename(path(old), target):
+            raise OSError(f"could not rename {old} to {new}")
+        fs.setTimes(target, milliseconds, -1)
 
 
 def delete_at_exit(spark: SparkSession, path: str) -> None:

@@ -13,6 +13,7 @@ import tempfile
 import pytest
 
 from memberlake.schema import CLEAN_SCHEMA, RAW_COLUMNS
+from memberlake.sources import storage
 from memberlake.streaming import ingest
 from memberlake.tables import scratch_path
 
@@ -162,3 +163,14 @@ def test_dates_of_a_batch_are_checked_once(spark, warehouse, monkeypatch):
     ingest.ingest_drops(spark, root, warehouse, target, scratch_path(spark, "checkpoint"))
     assert seen and all(seen)
     assert _counts(spark, target) == EXPECTED_COUNTS
+
+
+def test_many_files_are_moved_with_one_file_system(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_drops(root, FILES)
+    looked_up, look_up = [], storage._at
+    monkeypatch.setattr(storage, "_at", lambda session, path: looked_up.append(path) or look_up(session, path))
+    storage.move_dated(spark, [(f"{root}/{name}", f"{root}/moved/{name}", 1_000 * hours) for name, hours, _ in FILES])
+    assert len(looked_up) == 1
+    assert [os.path.getmtime(f"{root}/moved/{name}") for name, _, _ in FILES] == [hours for _, hours, _ in FILES]
+    assert not any(os.path.exists(f"{root}/{name}") for name, _, _ in FILES)
