@@ -61,9 +61,12 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences with every source in its share."""
+    """Token sequences with every source in its share.
+
+    Workers of earlier stages may still hold memory, so those of this one get by with less.
+    """
     _small_batches(spark)
-    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
+    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"), lean=True)
 
 
 STAGES = [

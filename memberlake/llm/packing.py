@@ -35,8 +35,10 @@ from memberlake.tables import freeze
 BLOCK_TOKENS = 2_000_000
 # Shorter pieces are cut only at the end of a document or a sequence.
 SHORTEST_PIECE = 256
-# Encoded words that a worker keeps, and words that the general tokenizer gets at a time.
-KEPT, AT_ONCE = 300_000, 2_000
+# Words that the general tokenizer gets at a time.
+AT_ONCE = 2_000
+# Encoded words that a worker keeps, and characters of texts that it splits into words at a time.
+FAST, LEAN = (300_000, 1 << 20), (150_000, 1 << 18)
 
 MARKS = ",."
 LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[,.]?")
@@ -98,10 +100,10 @@ class WordIds:
             for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
                 self.known[part] = np.array(found.ids, "<u4").tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str], kept: int = FAST[0]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > KEPT:
+        if len(self.known) > kept:
             self.known.clear()
         if new := set().union(*split).difference(self.known):
             self._learn(new)
@@ -113,7 +115,7 @@ def _word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
-def _groups(texts: Iterable[str], size: int = 1 << 20) -> Iterator[list[str]]:
+def _groups(texts: Iterable[str], size: int = FAST[1]) -> Iterator[list[str]]:
     """Consecutive texts, together of about ``size`` characters."""
     group, held = [], 0
     for text in texts:
@@ -126,14 +128,16 @@ def _groups(texts: Iterable[str], size: int = 1 << 20) -> Iterator[list[str]]:
         yield group
 
 
-def _tokenise(tokenizer: str, end_id: int):
+def _tokenise(tokenizer: str, end_id: int, lean: bool):
+    kept, size = LEAN if lean else FAST
+
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _word_ids(tokenizer), np.array([end_id], "<u4").tobytes()
         number = TaskContext.get().partitionId() << 33
         for batch in batches:
             row = 0
-            for texts in _groups(words.strings(batch.column(2))):
-                ids = [found + end for found in encoder.encode(texts)]
+            for texts in _groups(words.strings(batch.column(2)), size):
+                ids = [found + end for found in encoder.encode(texts, kept)]
                 columns = [
                     pa.array(np.arange(number, number + len(ids))), batch.column(0).slice(row, len(ids)), batch.column(1).slice(row, len(ids)),
                     pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()),
@@ -215,6 +219,7 @@ def _pack(size: int):
 def pack(
     docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 1, mixture: dict[str, float] | None = None,
     doc_id: str = "doc_id", text: str = "text", source: str = "source", block_tokens: int = BLOCK_TOKENS,
+    lean: bool = False,
 ) -> DataFrame:
     """Pack every row of ``docs`` into sequences of at most ``size`` tokens (a power of two).
 
@@ -224,10 +229,11 @@ def pack(
     length and ids (binary, four little-endian bytes each), the document's tokens with the
     end token, its sequence and its place there. A null text is empty and yields its end token;
     rows with a null source form a source of their own; other columns of ``docs`` are left out.
+    ``lean`` workers need less memory and more time, for the same result.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), F.col(text).alias("text"))
     kinds = {"id": rows.schema["doc_id"].dataType.simpleString(), "source": rows.schema["source"].dataType.simpleString()}
-    tokenised = freeze(rows.mapInArrow(_tokenise(tokenizer, end_id), _TOKENISED.format(**kinds)), "tokenised")
+    tokenised = freeze(rows.mapInArrow(_tokenise(tokenizer, end_id, lean), _TOKENISED.format(**kinds)), "tokenised")
     total = tokenised.agg(F.sum("doc_tokens")).first()[0] or 0
     dealt = F.pmod(F.xxhash64("number"), F.lit(max(1, -(-total // block_tokens))))
     tokenised = tokenised.withColumn("block", dealt)

@@ -28,7 +28,11 @@ _powers: dict[str, np.ndarray] = {}
 
 
 def release() -> None:
-    """Give freed memory back to the machine; a worker that lives on would keep it otherwise."""
+    """Give freed memory back to the machine; a worker that lives on would keep it otherwise.
+
+    The tables of powers go too, since many workers wait while others run.
+    """
+    _powers.clear()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
     if trim:

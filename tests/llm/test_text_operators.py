@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from memberlake.llm import bpe, language, lines, ngrams, packing, quality, secrets, simhash
+from memberlake.llm import bpe, language, lines, ngrams, packing, quality, secrets, simhash, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -93,6 +94,31 @@ def test_packing_gives_back_every_token_once(spark):
     assert packing.pack(docs.limit(0), path).count() == 0
 
 
+def test_encoding_needs_little_memory():
+    encoder = packing.WordIds(f"{TOKENIZERS}/word_bpe_49k.json")
+    texts = [" ".join(f"w{n:x}" for n in range(start, start + 1000)) for start in range(0, 400_000, 1000)]
+    kept, size = packing.LEAN
+    tracemalloc.start()
+    try:
+        for group in packing._groups(texts, size):
+            encoder.encode(group, kept)
+        assert tracemalloc.get_traced_memory()[1] < 32e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_released_workers_keep_no_tables():
+    tracemalloc.start()
+    try:
+        words.release()
+        before = tracemalloc.get_traced_memory()[0]
+        assert words.powers(3).tolist() == [1, words._BASE, words._BASE**2 % 2**64]
+        words.release()
+        assert tracemalloc.get_traced_memory()[0] - before < 1e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_packing_mixes_the_sources_of_a_sorted_table(spark):
     rows = [(i, "some words of a text " * 20, "en", "abcd"[i // 500], 0) for i in range(2000)]
     docs = spark.createDataFrame(rows, SCHEMA).repartitionByRange(4, "source")
